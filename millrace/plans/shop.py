@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millrace.functions.numeric import exact_mean, round_half_up
+from millrace.functions.numeric import ratio_half_up
 from millrace.session import work_path
 from millrace.sources.landing import read_table
 
@@ -75,7 +75,7 @@ def sales_mart(orders: DataFrame, details: DataFrame, load_ts: dt.datetime | Non
         orders_measure.cast("bigint").alias("total_orders"),
         F.sum("qty").cast("bigint").alias("total_quantity"),
         F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
-        round_half_up(exact_mean(F.sum("order_total_per_line"), F.sum("n_lines")), 6, 14)
+        ratio_half_up(F.sum("order_total_per_line") * 100, F.sum("n_lines") * 100, 6, 14)
         .alias("avg_order_amount"),
     ).withColumn("load_date", _load_stamp(load_ts))
 
