@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from millrace.functions.dates import day_span
 from millrace.functions.numeric import ratio_half_up
 from millrace.session import work_path
 from millrace.sources.landing import read_table
@@ -165,6 +166,13 @@ def fill_order_defaults(orders: DataFrame, load_ts: dt.datetime) -> DataFrame:
         "delivery_date")
 
 
+def date_ranges(orders: DataFrame) -> DataFrame:
+    """One row per calendar day from order day to delivery day, inclusive, numbered from 1."""
+    span = day_span(F.to_date("order_date"), F.to_date("delivery_date"))
+    return orders.select("order_id", F.posexplode(span).alias("pos", "day")).select(
+        "order_id", "day", (F.col("pos") + 1).cast("int").alias("day_no"))
+
+
 def head_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest and the ``n`` with the largest ``key``.
 
@@ -223,6 +231,10 @@ def head_tail_orders_job(spark: SparkSession, folder: str, n: int = 5) -> DataFr
     return head_tail(read_table(spark, folder, "shop_orders"), "order_id", n)
 
 
+def date_ranges_job(spark: SparkSession, folder: str) -> DataFrame:
+    return date_ranges(read_table(spark, folder, "shop_orders"))
+
+
 def dedupe_order_details_job(spark: SparkSession, folder: str) -> DataFrame:
     # Copies share order_detail_id, so clustering on it makes the distinct local.
     from millrace.operators.dedupe import distinct_rows
@@ -271,3 +283,8 @@ HEAD_TAIL_ORDERS_SQL = """
 UNION ALL
 (SELECT 'tail' AS "end", * FROM shop_orders ORDER BY order_id DESC LIMIT 5)
 """
+
+DATE_RANGES_SQL = """SELECT order_id, CAST(d AS DATE) AS day, CAST(datediff('day', CAST(order_date AS DATE), d) + 1 AS INTEGER) AS day_no
+FROM (SELECT order_id, order_date, unnest(generate_series(CAST(order_date AS DATE), CAST(delivery_date AS DATE), INTERVAL 1 DAY)) AS d
+      FROM shop_orders WHERE order_date IS NOT NULL AND delivery_date IS NOT NULL
+      AND CAST(order_date AS DATE) <= CAST(delivery_date AS DATE))"""
