@@ -54,12 +54,17 @@ def suspicious(transactions: DataFrame, holders: DataFrame, threshold: float = 1
     return enrich_with_holders(flag_suspicious(transactions, threshold, hours), holders)
 
 
-def as_json_messages(flagged: DataFrame) -> DataFrame:
-    """Each flagged transaction with its holder details as one JSON object text."""
+def json_value():
+    """A flagged transaction with its holder details as one JSON object text.
+
+    NULL fields are left out; the time keeps its microseconds."""
     payload = F.struct("transaction_id", "user_id", "amount", "timestamp", "location", *HOLDER_COLUMNS)
-    return flagged.select("kafka_partition", "kafka_offset",
-                          F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-                          .alias("value"))
+    return F.to_json(payload, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+
+
+def as_json_messages(flagged: DataFrame) -> DataFrame:
+    """Each flagged transaction as the JSON message published for it."""
+    return flagged.select("kafka_partition", "kafka_offset", json_value().alias("value"))
 
 
 def account_operations(ops: DataFrame) -> DataFrame:
@@ -245,3 +250,28 @@ FINAL_BALANCES_SQL = f"""WITH e AS ({LEDGER_SQL})
 SELECT account, arg_max(balance_after, ("time", seq)) AS balance,
        COUNT(*) FILTER (WHERE accepted) AS accepted_ops, COUNT(*) FILTER (WHERE NOT accepted) AS rejected_ops
 FROM e GROUP BY account"""
+
+ACTIVITY_COUNTS_SQL = f"""SELECT user_id, COUNT(*) AS actions, min(arrival_time) AS first_arrival
+FROM ({PARSE_ACTIVITY_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+LEDGER_STREAM_SQL = f"""WITH RECURSIVE p AS ({PARSE_ACCOUNT_OPS_SQL}),
+d AS (SELECT DISTINCT ON (account, seq) * FROM p
+      WHERE account IS NOT NULL AND seq IS NOT NULL AND "time" IS NOT NULL
+      ORDER BY account, seq, arrival_time, kafka_partition, kafka_offset),
+o AS (SELECT *, row_number() OVER (PARTITION BY account ORDER BY arrival_time, kafka_partition, kafka_offset) AS rn FROM d),
+l(account, rn, seq, accepted, late, bal, lt, ls) AS (
+  SELECT account, rn, seq,
+         COALESCE(CASE WHEN kind = 'open' THEN value >= 0 WHEN kind = 'deposit' THEN value > 0 ELSE false END, false),
+         false,
+         CAST(CASE WHEN kind IN ('open', 'deposit') AND COALESCE(CASE WHEN kind = 'open' THEN value >= 0 ELSE value > 0 END, false)
+              THEN value ELSE 0 END AS DECIMAL(18,2)), "time", seq
+  FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.account, o.rn, o.seq, x.ok AND NOT x.late, x.late,
+         CAST(CASE WHEN x.late OR NOT x.ok THEN l.bal WHEN o.kind = 'deposit' THEN l.bal + o.value ELSE l.bal - o.value END AS DECIMAL(18,2)),
+         CASE WHEN x.late THEN l.lt ELSE o."time" END, CASE WHEN x.late THEN l.ls ELSE o.seq END
+  FROM l JOIN o ON o.account = l.account AND o.rn = l.rn + 1,
+  LATERAL (SELECT (o."time", o.seq) < (l.lt, l.ls) AS late,
+                  COALESCE(CASE WHEN o.kind = 'deposit' THEN o.value > 0
+                                WHEN o.kind = 'withdraw' THEN o.value > 0 AND o.value < l.bal ELSE false END, false) AS ok) x)
+SELECT account, seq, accepted, late, bal AS balance_after FROM l"""
