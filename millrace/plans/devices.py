@@ -289,3 +289,9 @@ SELECT addon_item, COUNT(*) AS sales FROM (
   SELECT unnest(string_split(addons, ',')) AS raw FROM device_sales WHERE addons IS NOT NULL),
   LATERAL (SELECT regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS addon_item)
 WHERE addon_item <> '' GROUP BY 1"""
+
+
+def synthesize_device_sales_job(spark: SparkSession, folder: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
+    """One million rows statistically similar to the typed device sales."""
+    from millrace.operators.synth import synthesize
+    return synthesize(typed_device_sales(_sales(spark, folder)), n, seed)
