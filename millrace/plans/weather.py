@@ -38,10 +38,10 @@ def regional_deviation(readings: DataFrame, lookup: DataFrame) -> DataFrame:
               .select("city", reading_value(F.col("temp_morning"), F.col("temp_evening")).alias("v")))
     per_city = (values.groupBy("city")
                 .agg(F.sum(F.col("v") * 10).alias("tenths"), F.count(F.lit(1)).alias("n"))
-                .select("city", ratio_half_even(F.col("tenths"), F.col("n"), 1, 8).alias("avg_city_temp")))
+                .select("city", ratio_half_even(F.col("tenths"), F.col("n") * 10, 1, 8).alias("avg_city_temp")))
     matched = per_city.join(city_districts(lookup), "city")
     w = Window.partitionBy("district")
-    district_mean = ratio_half_even(F.sum(F.col("avg_city_temp") * 10).over(w), F.count(F.lit(1)).over(w), 1, 8)
+    district_mean = ratio_half_even(F.sum(F.col("avg_city_temp") * 10).over(w), F.count(F.lit(1)).over(w) * 10, 1, 8)
     out = matched.withColumn("avg_district_temp", district_mean)
     return out.select(
         "city", "avg_city_temp", "district",
@@ -80,10 +80,10 @@ def parse_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 _CITY = f"""v AS (SELECT city, round_even((CAST(temp_morning AS DECIMAL(20,10)) + CAST(temp_evening AS DECIMAL(20,10)))
     * CAST(0.5 AS DECIMAL(2,1)), 1) AS v FROM weather_readings
     WHERE temp_morning IS NOT NULL AND temp_evening IS NOT NULL),
-c AS (SELECT city, {sql_ratio_half_even("SUM(CAST(v * 10 AS BIGINT))", "COUNT(*)", 1, 8)} AS m FROM v GROUP BY city),
+c AS (SELECT city, {sql_ratio_half_even("SUM(CAST(v * 10 AS BIGINT))", "COUNT(*) * 10", 1, 8)} AS m FROM v GROUP BY city),
 d AS (SELECT city, arg_min(federal_district, line_no) AS district FROM city_districts GROUP BY city),
 cd AS (SELECT c.city, c.m, d.district FROM c JOIN d ON c.city = d.city),
-dm AS (SELECT district, {sql_ratio_half_even("SUM(CAST(m * 10 AS BIGINT))", "COUNT(*)", 1, 8)} AS dmean
+dm AS (SELECT district, {sql_ratio_half_even("SUM(CAST(m * 10 AS BIGINT))", "COUNT(*) * 10", 1, 8)} AS dmean
        FROM cd GROUP BY district)"""
 
 REGIONAL_DEVIATION_SQL = f"""WITH {_CITY}
