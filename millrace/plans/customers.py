@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from millrace.functions.numeric import ratio_half_even
 from millrace.plans.shop import order_lines
 from millrace.plans.sqlparts import sql_ratio_half_even
+from millrace.session import ensure_checkpoint_dir
 from millrace.sources.landing import read_table, read_tables
 
 # Loyalty discount in percent by exact loyalty status; anything else gets none.
@@ -186,14 +187,19 @@ def category_shares(t: dict[str, DataFrame]) -> DataFrame:
     unpivoted, so no cross join is needed to add the zeros.
     """
     bought = _categorised_purchases(t).filter(F.col("user_id").isNotNull())
-    names = sorted(r[0] for r in bought.select("category_name").distinct().collect())
+    gross = F.col("price") * F.col("quantity")
+    # One row per (customer, category); checkpointed so the category list and the
+    # matrix read it without running the purchase joins twice.
+    ensure_checkpoint_dir(bought.sparkSession)
+    spend = (bought.groupBy("user_id", "category_name").agg(F.sum(gross).alias("_spend"))
+             .checkpoint(eager=True))
+    names = sorted(r[0] for r in spend.select("category_name").distinct().collect())
     spark = bought.sparkSession
     if not names:
         return spark.createDataFrame([], "user_id bigint, category_name string, share_pct decimal(5,2)")
     idx = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("category_name")).cast("int")
-    gross = F.col("price") * F.col("quantity")
-    wide = (bought.withColumn("_c", idx).groupBy("user_id")
-            .pivot("_c", list(range(1, len(names) + 1))).agg(F.sum(gross)))
+    wide = (spend.withColumn("_c", idx).groupBy("user_id")
+            .pivot("_c", list(range(1, len(names) + 1))).agg(F.first("_spend")))
     cells = [F.coalesce(F.col(f"`{i}`"), F.lit(0)) for i in range(1, len(names) + 1)]
     total = cells[0]
     for c in cells[1:]:
@@ -202,7 +208,7 @@ def category_shares(t: dict[str, DataFrame]) -> DataFrame:
         F.struct(F.lit(n).alias("category_name"), cells[i].alias("_spend")) for i, n in enumerate(names)
     ])).alias("_cell"))
     # Spend carries cents: share = 100 * spend / total, rounded from the exact ratio.
-    share = F.when(F.col("_total") != 0,
+    share = F.when((F.col("_cell._spend") != 0) & (F.col("_total") != 0),
                    ratio_half_even(F.col("_cell._spend") * 10000, F.col("_total") * 100, 2, 5))
     return long.select("user_id", F.col("_cell.category_name").alias("category_name"),
                        F.coalesce(share, F.lit(0).cast("decimal(5,2)")).alias("share_pct"))

@@ -127,7 +127,9 @@ def parse_account_ops_job(spark, folder):
 
 def bad_messages_job(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Write the undecodable messages to a quarantine table and return them."""
-    bad = bad_messages(distinct_messages(_messages(spark, folder)))
+    messages = _messages(spark, folder)
+    known = messages.filter(F.col("topic").isin("transactions", "user_activity", "account_ops"))
+    bad = bad_messages(distinct_messages(known))
     path = quarantine or work_path(spark, "bad_messages")
     bad.write.mode("append").parquet(path)
     return spark.read.schema("topic string, kafka_partition int, kafka_offset bigint, payload string").parquet(path)

@@ -64,44 +64,47 @@ def _value(raw: Column, declared: str) -> Column:
     return F.try_variant_get(raw, "$", declared)
 
 
+def _decoded(vcol, topic: str) -> tuple:
+    """(good condition, typed field columns) for one topic over the parsed VARIANT."""
+    is_object = F.coalesce(F.schema_of_variant(vcol).startswith("OBJECT<"), F.lit(False))
+    good = is_object
+    values = []
+    for name, declared in TOPIC_FIELDS[topic]:
+        raw = F.variant_get(vcol, f"$.{name}", "variant")
+        kind = _field_type(vcol, name)
+        present = kind.isNotNull() & (kind != "VOID")
+        good = good & (~present | F.coalesce(_type_ok(kind, declared, raw), F.lit(False)))
+        values.append(F.when(present, _value(raw, declared)).alias(name))
+    return good, values
+
+
 def decode_topic(messages: DataFrame, topic: str, keep_bad: bool = False) -> DataFrame:
     """Typed records of one topic.
 
     Returns ``kafka_partition, kafka_offset, arrival_time`` plus the topic's fields, and
     with ``keep_bad`` also ``payload`` and ``is_bad``; otherwise only good messages.
     """
-    fields = TOPIC_FIELDS[topic]
-    v = F.try_parse_json(F.col("payload"))
     picked = messages.filter(F.col("topic") == topic).select(
-        "topic", "kafka_partition", "kafka_offset", "arrival_time", "payload", v.alias("_v"))
-    vcol = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(vcol).startswith("OBJECT<"), F.lit(False))
-    checks = [is_object]
-    values = []
-    for name, declared in fields:
-        raw = F.variant_get(vcol, f"$.{name}", "variant")
-        kind = _field_type(vcol, name)
-        present = kind.isNotNull() & (kind != "VOID")
-        checks.append(~present | F.coalesce(_type_ok(kind, declared, raw), F.lit(False)))
-        values.append(F.when(present, _value(raw, declared)).alias(name))
-    good = checks[0]
-    for c in checks[1:]:
-        good = good & c
+        "topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
+        F.try_parse_json(F.col("payload")).alias("_v"))
+    good, values = _decoded(F.col("_v"), topic)
     decoded = picked.select("topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
                             (~good).alias("is_bad"), *values)
-    cols = ["kafka_partition", "kafka_offset", "arrival_time"] + [n for n, _ in fields]
+    cols = ["kafka_partition", "kafka_offset", "arrival_time"] + [n for n, _ in TOPIC_FIELDS[topic]]
     if keep_bad:
         return decoded.select("topic", *cols, "payload", "is_bad")
     return decoded.filter(~F.col("is_bad")).select(*cols)
 
 
 def bad_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
-    """Messages of the known topics whose payload cannot be decoded under the topic's schema."""
-    parts = []
-    for topic in topics or list(TOPIC_FIELDS):
-        parts.append(decode_topic(messages, topic, keep_bad=True).filter("is_bad")
-                     .select("topic", "kafka_partition", "kafka_offset", "payload"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Messages of the known topics whose payload cannot be decoded under the topic's schema.
+
+    One pass over the messages: each row is checked against the rules of its own topic.
+    """
+    topics = topics or list(TOPIC_FIELDS)
+    parsed = messages.filter(F.col("topic").isin(topics)).select(
+        "topic", "kafka_partition", "kafka_offset", "payload", F.try_parse_json(F.col("payload")).alias("_v"))
+    good = F.lit(False)
+    for topic in reversed(topics):
+        good = F.when(F.col("topic") == topic, _decoded(F.col("_v"), topic)[0]).otherwise(good)
+    return parsed.filter(~good).select("topic", "kafka_partition", "kafka_offset", "payload")
