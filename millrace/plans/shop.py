@@ -38,10 +38,12 @@ def order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Distinct order lines inner-joined to their orders.
 
     Orders carry a unique ``order_id``, so de-duplicating the line columns after the
-    join equals de-duplicating before it, and the join's ``order_id`` partitioning
-    already clusters the rows for the distinct.
+    join equals de-duplicating before it.  Lines are hash-partitioned on ``order_id``
+    up front: a sort-merge join reuses that partitioning, a broadcast join keeps it, and
+    either way the distinct and any per-order aggregate that follows need no further
+    shuffle of the line table.
     """
-    joined = details.join(orders.select("order_id", "user_id", "order_date", "total_amount"),
+    joined = details.repartition("order_id").join(orders.select("order_id", "user_id", "order_date", "total_amount"),
                           "order_id", "inner")
     return joined.dropDuplicates(LINE_COLUMNS)
 
