@@ -1,8 +1,10 @@
 """Decoding of landed broker messages into typed records, with bad messages set aside.
 
-Each payload is parsed once into a VARIANT; every known field's JSON type is checked
-(an integer must be a JSON integer, a number any JSON number, a text a JSON string,
-a time an ISO local date-time string) and only then extracted.  Unknown fields are
+Each payload is parsed once, keeping only the topic's known fields, each as a VARIANT
+(so unknown and oversized fields are skipped by the parser instead of being copied).
+Every known field's JSON type is then checked (an integer must be a JSON integer, a
+number any JSON number, a text a JSON string, a time an ISO local date-time string)
+and only then extracted.  Unknown fields are
 ignored and absent or JSON-null fields give NULL.  A payload that is not a JSON
 object, or gives a known field the wrong type, is bad; bad messages stay selectable
 instead of failing the job.
@@ -36,8 +38,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def _field_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _field_struct(topic: str) -> str:
+    """from_json schema: the topic's fields as VARIANTs plus a malformed-record column."""
+    return ", ".join(f"`{name}` variant" for name, _ in TOPIC_FIELDS[topic]) + ", `_malformed` string"
+
+
+def _parse(payload, topic: str):
+    return F.from_json(payload, _field_struct(topic), {"columnNameOfCorruptRecord": "_malformed"})
 
 
 def _type_ok(kind: Column, declared: str, raw: Column) -> Column:
@@ -64,14 +71,13 @@ def _value(raw: Column, declared: str) -> Column:
     return F.try_variant_get(raw, "$", declared)
 
 
-def _decoded(vcol, topic: str) -> tuple:
-    """(good condition, typed field columns) for one topic over the parsed VARIANT."""
-    is_object = F.coalesce(F.schema_of_variant(vcol).startswith("OBJECT<"), F.lit(False))
-    good = is_object
+def _decoded(parsed, topic: str) -> tuple:
+    """(good condition, typed field columns) for one topic over its parsed struct."""
+    good = F.coalesce(parsed.isNotNull() & parsed["_malformed"].isNull(), F.lit(False))
     values = []
     for name, declared in TOPIC_FIELDS[topic]:
-        raw = F.variant_get(vcol, f"$.{name}", "variant")
-        kind = _field_type(vcol, name)
+        raw = parsed[name]
+        kind = F.schema_of_variant(raw)
         present = kind.isNotNull() & (kind != "VOID")
         good = good & (~present | F.coalesce(_type_ok(kind, declared, raw), F.lit(False)))
         values.append(F.when(present, _value(raw, declared)).alias(name))
@@ -86,8 +92,8 @@ def decode_topic(messages: DataFrame, topic: str, keep_bad: bool = False) -> Dat
     """
     picked = messages.filter(F.col("topic") == topic).select(
         "topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
-        F.try_parse_json(F.col("payload")).alias("_v"))
-    good, values = _decoded(F.col("_v"), topic)
+        _parse(F.col("payload"), topic).alias("_j"))
+    good, values = _decoded(F.col("_j"), topic)
     decoded = picked.select("topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
                             (~good).alias("is_bad"), *values)
     cols = ["kafka_partition", "kafka_offset", "arrival_time"] + [n for n, _ in TOPIC_FIELDS[topic]]
@@ -103,8 +109,9 @@ def bad_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFr
     """
     topics = topics or list(TOPIC_FIELDS)
     parsed = messages.filter(F.col("topic").isin(topics)).select(
-        "topic", "kafka_partition", "kafka_offset", "payload", F.try_parse_json(F.col("payload")).alias("_v"))
+        "topic", "kafka_partition", "kafka_offset", "payload",
+        *[F.when(F.col("topic") == t, _parse(F.col("payload"), t)).alias(f"_j{i}") for i, t in enumerate(topics)])
     good = F.lit(False)
-    for topic in reversed(topics):
-        good = F.when(F.col("topic") == topic, _decoded(F.col("_v"), topic)[0]).otherwise(good)
+    for i, topic in reversed(list(enumerate(topics))):
+        good = F.when(F.col("topic") == topic, _decoded(F.col(f"_j{i}"), topic)[0]).otherwise(good)
     return parsed.filter(~good).select("topic", "kafka_partition", "kafka_offset", "payload")
