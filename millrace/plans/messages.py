@@ -25,8 +25,12 @@ TRANSACTION_COLUMNS = ["kafka_partition", "kafka_offset", "transaction_id", "use
 
 
 def parsed(messages: DataFrame, topic: str) -> DataFrame:
-    """Good messages of one topic, one row per (partition, offset)."""
-    return decode_topic(distinct_messages(messages.filter(F.col("topic") == topic)), topic)
+    """Good messages of one topic, one row per (partition, offset).
+
+    Copies of a message are identical, so they decode identically: decoding first and
+    de-duplicating the typed rows keeps the raw payloads out of the shuffle.
+    """
+    return decode_topic(messages, topic).dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def top_users(activity: DataFrame, k: int = 3) -> DataFrame:
@@ -127,9 +131,8 @@ def parse_account_ops_job(spark, folder):
 
 def bad_messages_job(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Write the undecodable messages to a quarantine table and return them."""
-    messages = _messages(spark, folder)
-    known = messages.filter(F.col("topic").isin("transactions", "user_activity", "account_ops"))
-    bad = bad_messages(distinct_messages(known))
+    # Only the (few) bad rows are de-duplicated, so payloads of good messages never shuffle.
+    bad = distinct_messages(bad_messages(_messages(spark, folder)))
     path = quarantine or work_path(spark, "bad_messages")
     bad.write.mode("append").parquet(path)
     return spark.read.schema("topic string, kafka_partition int, kafka_offset bigint, payload string").parquet(path)

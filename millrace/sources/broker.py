@@ -38,13 +38,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def _field_struct(topic: str) -> str:
-    """from_json schema: the topic's fields as VARIANTs plus a malformed-record column."""
-    return ", ".join(f"`{name}` variant" for name, _ in TOPIC_FIELDS[topic]) + ", `_malformed` string"
+def _with_parsed(messages: DataFrame, topics: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_j``: the payload parsed once into the known fields of
+    ``topics`` (as VARIANTs) and a malformed-record column.
 
-
-def _parse(payload, topic: str):
-    return F.from_json(payload, _field_struct(topic), {"columnNameOfCorruptRecord": "_malformed"})
+    The parse sits behind a one-row generator so that every later field reference reads
+    the same parsed struct instead of being rewritten into a parse of its own.
+    """
+    names: list[str] = []
+    for topic in topics:
+        names += [n for n, _ in TOPIC_FIELDS[topic] if n not in names]
+    schema = ", ".join(f"`{n}` variant" for n in names) + ", `_malformed` string"
+    parsed = F.from_json(F.col("payload"), schema, {"columnNameOfCorruptRecord": "_malformed"})
+    return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("_j")))))
 
 
 def _type_ok(kind: Column, declared: str, raw: Column) -> Column:
@@ -90,9 +96,8 @@ def decode_topic(messages: DataFrame, topic: str, keep_bad: bool = False) -> Dat
     Returns ``kafka_partition, kafka_offset, arrival_time`` plus the topic's fields, and
     with ``keep_bad`` also ``payload`` and ``is_bad``; otherwise only good messages.
     """
-    picked = messages.filter(F.col("topic") == topic).select(
-        "topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
-        _parse(F.col("payload"), topic).alias("_j"))
+    picked = _with_parsed(messages.filter(F.col("topic") == topic), [topic],
+                          ["topic", "kafka_partition", "kafka_offset", "arrival_time", "payload"])
     good, values = _decoded(F.col("_j"), topic)
     decoded = picked.select("topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
                             (~good).alias("is_bad"), *values)
@@ -108,10 +113,9 @@ def bad_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFr
     One pass over the messages: each row is checked against the rules of its own topic.
     """
     topics = topics or list(TOPIC_FIELDS)
-    parsed = messages.filter(F.col("topic").isin(topics)).select(
-        "topic", "kafka_partition", "kafka_offset", "payload",
-        *[F.when(F.col("topic") == t, _parse(F.col("payload"), t)).alias(f"_j{i}") for i, t in enumerate(topics)])
+    parsed = _with_parsed(messages.filter(F.col("topic").isin(topics)), topics,
+                          ["topic", "kafka_partition", "kafka_offset", "payload"])
     good = F.lit(False)
-    for i, topic in reversed(list(enumerate(topics))):
-        good = F.when(F.col("topic") == topic, _decoded(F.col(f"_j{i}"), topic)[0]).otherwise(good)
+    for topic in reversed(topics):
+        good = F.when(F.col("topic") == topic, _decoded(F.col("_j"), topic)[0]).otherwise(good)
     return parsed.filter(~good).select("topic", "kafka_partition", "kafka_offset", "payload")
