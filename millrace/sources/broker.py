@@ -90,18 +90,22 @@ def _decoded(parsed, topic: str) -> tuple:
     return good, values
 
 
-def decode_topic(messages: DataFrame, topic: str, keep_bad: bool = False) -> DataFrame:
+def decode_topic(messages: DataFrame, topic: str, keep_bad: bool = False,
+                 payload_kind: str | None = None) -> DataFrame:
     """Typed records of one topic.
 
-    Returns ``kafka_partition, kafka_offset, arrival_time`` plus the topic's fields, and
-    with ``keep_bad`` also ``payload`` and ``is_bad``; otherwise only good messages.
+    ``payload_kind`` names the payload layout in ``TOPIC_FIELDS`` when the broker topic
+    is named differently (it defaults to the topic name).  Returns ``kafka_partition,
+    kafka_offset, arrival_time`` plus the payload fields, and with ``keep_bad`` also
+    ``payload`` and ``is_bad``; otherwise only good messages.
     """
-    picked = _with_parsed(messages.filter(F.col("topic") == topic), [topic],
+    kind = payload_kind or topic
+    picked = _with_parsed(messages.filter(F.col("topic") == topic), [kind],
                           ["topic", "kafka_partition", "kafka_offset", "arrival_time", "payload"])
-    good, values = _decoded(F.col("_j"), topic)
+    good, values = _decoded(F.col("_j"), kind)
     decoded = picked.select("topic", "kafka_partition", "kafka_offset", "arrival_time", "payload",
                             (~good).alias("is_bad"), *values)
-    cols = ["kafka_partition", "kafka_offset", "arrival_time"] + [n for n, _ in TOPIC_FIELDS[topic]]
+    cols = ["kafka_partition", "kafka_offset", "arrival_time"] + [n for n, _ in TOPIC_FIELDS[kind]]
     if keep_bad:
         return decoded.select("topic", *cols, "payload", "is_bad")
     return decoded.filter(~F.col("is_bad")).select(*cols)

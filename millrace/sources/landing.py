@@ -49,10 +49,15 @@ SHOP_TABLES = ["product_categories", "shop_users", "catalog_products", "shop_ord
 LANDING_TABLES = list(LANDING_SCHEMAS)
 
 
-def column_names(name: str) -> list[str]:
-    """Column names of a landing table, in declared order (no session needed)."""
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a landing table in declared order (no session needed)."""
     parts = re.split(r",\s*(?![^()]*\))", LANDING_SCHEMAS[name])
-    return [p.strip().split(" ", 1)[0] for p in parts]
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
+def column_names(name: str) -> list[str]:
+    """Column names of a landing table, in declared order."""
+    return [c for c, _ in declared_columns(name)]
 
 
 def table_path(folder: str, name: str) -> str:
