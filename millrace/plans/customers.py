@@ -256,7 +256,7 @@ def category_shares_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_shares(read_tables(spark, folder, MART_TABLES))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- the same results as DuckDB statements (used by tests) ----------------------------
 
 _PURCHASES = """p AS (SELECT DISTINCT d.order_detail_id, d.order_id, o.user_id, o.order_date, d.product_id,
     d.quantity FROM order_details d JOIN shop_orders o ON d.order_id = o.order_id)"""
@@ -320,7 +320,7 @@ cp AS (SELECT p.*, cp.price, pc.name AS category_name FROM p JOIN catalog_produc
        JOIN product_categories pc ON pc.category_id = cp.category_id)"""
 
 CATEGORY_POPULARITY_SQL = f"""WITH {_CATP}
-SELECT category_name, COUNT(*) AS purchases FROM cp GROUP BY 1"""
+SELECT category_name, COUNT(*) AS purchases FROM cp GROUP BY 1 ORDER BY purchases DESC, category_name"""
 
 _RATINGS = """WITH {purch}, {pfb}, {pfb1},
 r AS (SELECT {keys}, SUM(f.rating) AS s, COUNT(f.rating) AS n FROM p

@@ -238,7 +238,7 @@ def addon_item_counts_job(spark, folder):
     return addon_item_counts(_sales(spark, folder))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- the same results as DuckDB statements (used by tests) ----------------------------
 
 _DAY = ("CASE WHEN regexp_matches(purchase_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') "
         "THEN TRY_CAST(try_strptime(purchase_date, '%Y-%m-%d') AS DATE) END")
@@ -250,7 +250,7 @@ SELECT customer_id, age, gender, loyalty_member, product_type, sku, rating, orde
 FROM device_sales"""
 PAYMENT_METHODS_SQL = "SELECT DISTINCT lower(payment_method) AS payment_method FROM device_sales"
 PAYMENT_MIX_SQL = """SELECT lower(payment_method) AS payment_method, COUNT(*) AS sales FROM device_sales
-WHERE payment_method IS NOT NULL GROUP BY 1"""
+WHERE payment_method IS NOT NULL GROUP BY 1 ORDER BY sales DESC, payment_method"""
 CUSTOMER_SUMMARY_SQL = """
 WITH m AS (SELECT customer_id, lower(payment_method) pm, COUNT(*) n FROM device_sales
            WHERE payment_method IS NOT NULL GROUP BY 1, 2),

@@ -162,7 +162,7 @@ def final_balances_job(spark, folder):
     return final_balances(ledger_job(spark, folder))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- the same results as DuckDB statements (used by tests) ----------------------------
 
 _ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?$"
 _SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "timestamp": "TIMESTAMP",

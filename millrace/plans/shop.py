@@ -243,7 +243,7 @@ def dedupe_order_details_job(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_rows(read_table(spark, folder, "order_details"), cluster_on="order_detail_id")
 
 
-# ---- reference SQL (DuckDB) over the landing tables as views ----------------------------
+# ---- the same results as DuckDB statements over the landing tables (used by tests) -------
 
 _MART_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM order_details),

@@ -1,4 +1,4 @@
-"""Fragments shared by the DuckDB check queries kept beside each job.
+"""Fragments shared by the DuckDB statements kept beside each job.
 
 DuckDB turns decimal division into a float, so exact means are written as integer
 ratios and rounded here with explicit tie rules.

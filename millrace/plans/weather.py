@@ -75,7 +75,7 @@ def parse_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     return observation_dates(read_table(spark, folder, "weather_readings"))
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- the same results as DuckDB statements (used by tests) ----------------------------
 
 _CITY = f"""v AS (SELECT city, round_even((CAST(temp_morning AS DECIMAL(20,10)) + CAST(temp_evening AS DECIMAL(20,10)))
     * CAST(0.5 AS DECIMAL(2,1)), 1) AS v FROM weather_readings

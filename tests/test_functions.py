@@ -60,7 +60,7 @@ def test_plates_unanchored_and_anchored(spark):
     assert strict["К001ХХ77!"] is True
 
 
-def _collapse_reference(text):
+def _collapse_by_hand(text):
     """Plain-Python statement of the repeat rule, for comparison on small inputs."""
     import re
     words = list(re.finditer(r"[^\W\d_]+", text))
@@ -90,7 +90,7 @@ def test_collapse_repeats(spark):
     assert got[None] is None
     for t in texts:
         if t is not None:
-            assert got[t] == _collapse_reference(t), t
+            assert got[t] == _collapse_by_hand(t), t
             again = _one_col(spark, [got[t]]).select(collapse_repeats(F.col("s"))).first()[0]
             assert again == got[t]
 
