@@ -49,8 +49,10 @@ def regional_deviation(readings: DataFrame, lookup: DataFrame) -> DataFrame:
         "avg_district_temp")
 
 
-def write_csv_report(report: DataFrame, path: str) -> None:
-    """Write a small report as one UTF-8 CSV file with a header."""
+def write_csv_report(report: DataFrame, path: str, order_by: list[str] | None = None) -> None:
+    """Write a small report as one UTF-8 CSV file with a header, rows in ``order_by`` order."""
+    if order_by:
+        report = report.orderBy(*order_by)
     (report.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
      .csv(path))
 
@@ -67,7 +69,7 @@ def regional_deviation_job(spark: SparkSession, folder: str, report_path: str |
     """Compute the report, write it as one CSV, and return it."""
     report = regional_deviation(read_table(spark, folder, "weather_readings"),
                                 read_table(spark, folder, "city_districts"))
-    write_csv_report(report, report_path or work_path(spark, "regional_deviation_csv"))
+    write_csv_report(report, report_path or work_path(spark, "regional_deviation_csv"), ["district", "city"])
     return report
 
 
