@@ -182,36 +182,30 @@ def product_ratings(t: dict[str, DataFrame], by_id: bool = False) -> DataFrame:
 def category_shares(t: dict[str, DataFrame]) -> DataFrame:
     """Each category's percentage of a customer's gross spend, zeros for absent categories.
 
-    The category list is read from the purchases (bounded by the category table); a
-    pivot on it turns each customer into one row with every category, which is then
-    unpivoted, so no cross join is needed to add the zeros.
+    Spend is summed per (customer, category) and checkpointed; the category list comes
+    from it (bounded by the category table).  Each customer's spend becomes a small map
+    (at most one entry per category) that is expanded over the category list, so the
+    zeros are filled without a cross join.
     """
     bought = _categorised_purchases(t).filter(F.col("user_id").isNotNull())
     gross = F.col("price") * F.col("quantity")
-    # One row per (customer, category); checkpointed so the category list and the
-    # matrix read it without running the purchase joins twice.
     ensure_checkpoint_dir(bought.sparkSession)
     spend = (bought.groupBy("user_id", "category_name").agg(F.sum(gross).alias("_spend"))
              .checkpoint(eager=True))
     names = sorted(r[0] for r in spend.select("category_name").distinct().collect())
-    spark = bought.sparkSession
     if not names:
-        return spark.createDataFrame([], "user_id bigint, category_name string, share_pct decimal(5,2)")
-    idx = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("category_name")).cast("int")
-    wide = (spend.withColumn("_c", idx).groupBy("user_id")
-            .pivot("_c", list(range(1, len(names) + 1))).agg(F.first("_spend")))
-    cells = [F.coalesce(F.col(f"`{i}`"), F.lit(0)) for i in range(1, len(names) + 1)]
-    total = cells[0]
-    for c in cells[1:]:
-        total = total + c
-    long = wide.select("user_id", total.alias("_total"), F.explode(F.array(*[
-        F.struct(F.lit(n).alias("category_name"), cells[i].alias("_spend")) for i, n in enumerate(names)
-    ])).alias("_cell"))
+        return bought.sparkSession.createDataFrame([], "user_id bigint, category_name string, share_pct decimal(5,2)")
+    per_user = spend.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category_name", "_spend"))).alias("_by_category"),
+        F.sum("_spend").alias("_total"))
+    cells = per_user.select("user_id", "_total", "_by_category",
+                            F.explode(F.array(*[F.lit(n) for n in names])).alias("category_name"))
+    cell = F.coalesce(F.element_at("_by_category", F.col("category_name")), F.lit(0))
     # Spend carries cents: share = 100 * spend / total, rounded from the exact ratio.
-    share = F.when((F.col("_cell._spend") != 0) & (F.col("_total") != 0),
-                   ratio_half_even(F.col("_cell._spend") * 10000, F.col("_total") * 100, 2, 5))
-    return long.select("user_id", F.col("_cell.category_name").alias("category_name"),
-                       F.coalesce(share, F.lit(0).cast("decimal(5,2)")).alias("share_pct"))
+    share = F.when((cell != 0) & (F.col("_total") != 0),
+                   ratio_half_even(cell * 10000, F.col("_total") * 100, 2, 5))
+    return cells.select("user_id", "category_name",
+                        F.coalesce(share, F.lit(0).cast("decimal(5,2)")).alias("share_pct"))
 
 
 # ---- jobs ---------------------------------------------------------------------------------
