@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from millrace.operators.ledger import ledger
 from millrace.operators.topk import counts_with_first_seen, top_k
 from millrace.session import work_path
-from millrace.sources.broker import bad_messages, decode_topic, distinct_messages
+from millrace.sources.broker import bad_messages, decode_topic
 from millrace.sources.landing import read_table
 
 ARRIVAL_ORDER = ["arrival_time", "kafka_partition", "kafka_offset"]
@@ -28,9 +28,11 @@ def parsed(messages: DataFrame, topic: str) -> DataFrame:
     """Good messages of one topic, one row per (partition, offset).
 
     Copies of a message are identical, so they decode identically: decoding first and
-    de-duplicating the typed rows keeps the raw payloads out of the shuffle.
+    de-duplicating the typed rows keeps the raw payloads out of the shuffle, and a
+    whole-row distinct is a hash aggregate (a key-subset de-duplication carrying text
+    columns would fall back to a sort-based aggregate).
     """
-    return decode_topic(messages, topic).dropDuplicates(["kafka_partition", "kafka_offset"])
+    return decode_topic(messages, topic).distinct()
 
 
 def top_users(activity: DataFrame, k: int = 3) -> DataFrame:
@@ -132,7 +134,7 @@ def parse_account_ops_job(spark, folder):
 def bad_messages_job(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Write the undecodable messages to a quarantine table and return them."""
     # Only the (few) bad rows are de-duplicated, so payloads of good messages never shuffle.
-    bad = distinct_messages(bad_messages(_messages(spark, folder)))
+    bad = bad_messages(_messages(spark, folder)).distinct()
     path = quarantine or work_path(spark, "bad_messages")
     bad.write.mode("append").parquet(path)
     return spark.read.schema("topic string, kafka_partition int, kafka_offset bigint, payload string").parquet(path)
