@@ -70,17 +70,24 @@ def _duplicated_rows(df: DataFrame, col: str, count_nulls: bool) -> DataFrame:
 
 
 def audit_table(name: str, df: DataFrame, rules: TableRules, tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rule, violations`` for every rule of one table, zeros included."""
+    """``table_name, rule, violations`` for every rule of one table, zeros included.
+
+    The key rule and the row-local rules share one pass: rows are grouped on the key
+    with a count and one ``count_if`` per rule, then the per-key counts are summed.
+    Uniqueness of other columns and each foreign key take one more pass each.
+    """
     row_rules: list[tuple[str, Column]] = []
     row_rules += [(f"not_null:{c}", F.col(c).isNull()) for c in rules.not_null]
     row_rules += [(f"length:{c}", _length_breach(c, n)) for c, n in rules.max_length.items()]
     row_rules += [(f"domain:{c}", _domain_breach(c, v)) for c, v in rules.domain.items()]
-    parts: list[DataFrame] = []
-    if row_rules:
-        counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, cond) in enumerate(row_rules)])
-        stack = ", ".join(f"'{rule}', r{i}" for i, (rule, _) in enumerate(row_rules))
-        parts.append(counts.selectExpr(f"stack({len(row_rules)}, {stack}) AS (rule, violations)"))
-    parts.append(_duplicated_rows(df, rules.key, count_nulls=True).select(F.lit("pk").alias("rule"), "violations"))
+    key = F.col(rules.key)
+    per_key = df.groupBy(rules.key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(cond).alias(f"r{i}") for i, (_, cond) in enumerate(row_rules)])
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when((F.col("_n") > 1) | key.isNull(), F.col("_n"))), F.lit(0)).alias("pk"),
+        *[F.coalesce(F.sum(f"r{i}"), F.lit(0)).alias(f"r{i}") for i in range(len(row_rules))])
+    pairs = ["'pk', pk"] + [f"'{rule}', r{i}" for i, (rule, _) in enumerate(row_rules)]
+    parts = [totals.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule, violations)")]
     for col in rules.unique:
         parts.append(_duplicated_rows(df, col, count_nulls=False)
                      .select(F.lit(f"unique:{col}").alias("rule"), "violations"))
