@@ -11,6 +11,7 @@ from millrace.sources.landing import LANDING_SCHEMAS
 
 
 def _sales(spark, rows):
+    # Made-up device sales for the test; each case overrides a few fields.
     base = dict(customer_id=1, age=30, gender="Male", loyalty_member="No", product_type="Phone", sku="S1",
                 rating=3, order_status="Completed", payment_method="PayPal", total_price=10.0, unit_price=10.0,
                 quantity=1, purchase_date="2024-09-03", shipping_type="Standard", addons="Accessory",

@@ -44,6 +44,7 @@ def test_day_span_inclusive_and_guarded(spark):
 
 
 def test_plates_unanchored_and_anchored(spark):
+    # Made-up plate numbers and comments for the test.
     texts = ["А222ВС96", "АБ22ВВ193", "А372МР150", "номер xА372МР150 тут", "А372МР1500", "A222BC96 latin", "К001ХХ77!"]
     df = _one_col(spark, texts)
     loose = {r["s"]: (r["p"]["valid"], r["p"]["number"], r["p"]["region"])
@@ -80,6 +81,7 @@ def _collapse_by_hand(text):
 
 
 def test_collapse_repeats(spark):
+    # Made-up comments for the test.
     texts = ["Дом дом стоит", "кот тут", "good, good good", "Привет ПРИВЕТ  привет мир", "a1 a a", "ab b c",
              "слово " * 5 + "конец", None, "", "x\tX\nx y"]
     rows = _one_col(spark, texts).select("s", collapse_repeats(F.col("s")).alias("c")).collect()
