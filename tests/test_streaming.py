@@ -76,3 +76,24 @@ def test_live_ledger_applies_each_operation_once(spark, small_dir, scratch):
     for r in on_time:
         if r["account"] not in late_accounts:
             assert batch[(r["account"], r["seq"])] == (r["accepted"], r["balance_after"])
+
+
+def test_live_ledger_applies_the_earliest_copy(spark, scratch):
+    import datetime as dt
+
+    from millrace.sources.landing import LANDING_SCHEMAS
+
+    t0 = dt.datetime(2024, 1, 1)
+
+    def op(offset, minutes, seq, kind, value, event_minutes):
+        # Made-up account operation for the test.
+        payload = (f'{{"account": "A", "seq": {seq}, "time": "{(t0 + dt.timedelta(minutes=event_minutes)).isoformat()}", '
+                   f'"kind": "{kind}", "value": {value}}}')
+        return ("account_ops", 0, offset, t0 + dt.timedelta(minutes=minutes), "A", payload)
+
+    rows = [op(1, 1, 1, "open", 10, 0), op(2, 2, 2, "withdraw", 4, 1), op(3, 3, 3, "deposit", 5, 2),
+            op(4, 5, 2, "withdraw", 4, 1), op(5, 6, 1, "open", 10, 0)]
+    spark.createDataFrame(rows, LANDING_SCHEMAS["broker_messages"]).coalesce(1).write.parquet(f"{scratch}/replay")
+    _run(jobs.run_ledger(folder_messages(spark, f"{scratch}/replay"), f"{scratch}/ck", f"{scratch}/out"))
+    got = {r["seq"]: (r["accepted"], r["late"], str(r["balance_after"])) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {1: (True, False, "10.00"), 2: (True, False, "6.00"), 3: (True, False, "11.00")}
