@@ -157,6 +157,21 @@ def order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
         (total == F.col("stored_amount")).alias("matches"))
 
 
+def reconcile_order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
+    """The orders with ``total_amount`` set to the sum of their distinct lines.
+
+    Orders without lines keep their stored total; ``changed`` tells which totals moved.
+    """
+    totals = order_totals(orders, details)
+    return (orders.join(totals.select("order_id", "line_count", F.col("total_amount").alias("line_sum"),
+                                      "stored_amount"), "order_id")
+            .select("order_id", "user_id", "order_date",
+                    F.when(F.col("line_count") > 0, F.col("line_sum").cast("decimal(10,2)"))
+                    .otherwise(F.col("stored_amount")).alias("total_amount"),
+                    "status", "delivery_date",
+                    ((F.col("line_count") > 0) & (F.col("line_sum") != F.col("stored_amount"))).alias("changed")))
+
+
 def fill_order_defaults(orders: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Column defaults of the order table: NULL status is 'Pending', NULL order date the load time."""
     stamp = F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -224,6 +239,10 @@ def order_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_totals(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_details"))
 
 
+def reconcile_order_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile_order_totals(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_details"))
+
+
 def fill_defaults_job(spark: SparkSession, folder: str, load_ts: dt.datetime | None = None) -> DataFrame:
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
     return fill_order_defaults(read_table(spark, folder, "shop_orders"), load_ts)
@@ -289,3 +308,12 @@ DATE_RANGES_SQL = """SELECT order_id, CAST(d AS DATE) AS day, CAST(datediff('day
 FROM (SELECT order_id, order_date, unnest(generate_series(CAST(order_date AS DATE), CAST(delivery_date AS DATE), INTERVAL 1 DAY)) AS d
       FROM shop_orders WHERE order_date IS NOT NULL AND delivery_date IS NOT NULL
       AND CAST(order_date AS DATE) <= CAST(delivery_date AS DATE))"""
+
+RECONCILE_ORDER_TOTALS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_details),
+s AS (SELECT order_id, SUM(total_price) AS line_sum, COUNT(*) AS n FROM lines GROUP BY order_id)
+SELECT o.order_id, o.user_id, o.order_date,
+       CAST(CASE WHEN s.n > 0 THEN s.line_sum ELSE o.total_amount END AS DECIMAL(10,2)) AS total_amount,
+       o.status, o.delivery_date, COALESCE(s.n > 0 AND s.line_sum <> o.total_amount, false) AS changed
+FROM shop_orders o LEFT JOIN s ON s.order_id = o.order_id
+"""
