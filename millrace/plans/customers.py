@@ -118,18 +118,22 @@ def customer_mart(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def customer_metrics(t: dict[str, DataFrame]) -> DataFrame:
-    """Per customer: purchases, spend net of the loyalty discount, product reviews."""
+    """Per customer: purchases, spend net of the loyalty discount, product reviews.
+
+    Review counts are reduced to one row per purchase first, so one aggregation over
+    the purchases yields all three measures and the order lines are read once.
+    """
     bought = purchases(t["shop_orders"], t["order_details"])
     prices = t["catalog_products"].select("product_id", "price")
-    spend = (bought.join(prices, "product_id", "left")
-             .groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("purchase_count"),
-                  F.sum(F.col("price") * F.col("quantity")).alias("gross")))
     reviews = (product_feedback(t["customer_feedback"]).filter(F.col("comment").isNotNull())
-               .join(bought.select("order_detail_id", "user_id"), "order_detail_id")
-               .groupBy("user_id").agg(F.count(F.lit(1)).alias("review_count")))
+               .groupBy("order_detail_id").agg(F.count(F.lit(1)).alias("_reviews")))
+    per_user = (bought.join(prices, "product_id", "left").join(reviews, "order_detail_id", "left")
+                .groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("purchase_count"),
+                     F.sum(F.col("price") * F.col("quantity")).alias("gross"),
+                     F.sum("_reviews").alias("review_count")))
     users = t["shop_users"].select("user_id", discount_of(F.col("loyalty_status")).alias("discount"))
-    joined = users.join(spend, "user_id", "left").join(reviews, "user_id", "left")
+    joined = users.join(per_user, "user_id", "left")
     # gross has cents; net = gross * (100 - discount) / 100, rounded from the exact ratio.
     net_cents_x100 = F.coalesce(F.col("gross"), F.lit(0)) * 100 * (F.lit(100) - F.col("discount"))
     return joined.select(
