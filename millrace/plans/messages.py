@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from millrace.operators.ledger import ledger
 from millrace.operators.topk import counts_with_first_seen, top_k
-from millrace.session import work_path
+from millrace.session import ensure_checkpoint_dir, work_path
 from millrace.sources.broker import bad_messages, decode_topic
 from millrace.sources.landing import read_table
 
@@ -86,11 +86,15 @@ def ledger_statement(entries: DataFrame, bucket: str = "day") -> DataFrame:
 
     Line numbers are assigned without one window over a whole account: rows are
     numbered inside (account, section, day) groups and shifted by the running count of
-    the groups before them, which is a window over the small per-day counts only.
+    the groups before them, which is a window over the small per-day counts only.  The
+    kept rows are checkpointed once, since both the counts and the numbering read them
+    and the ledger fold behind them should not run twice.
     """
+    ensure_checkpoint_dir(entries.sparkSession)
     kept = (entries.filter(F.col("accepted") & F.col("kind").isin("deposit", "withdraw"))
             .withColumn("section_no", F.when(F.col("kind") == "deposit", 0).otherwise(1))
-            .withColumn("_bucket", F.to_date("time")))
+            .withColumn("_bucket", F.to_date("time"))
+            .checkpoint(eager=True))
     sizes = kept.groupBy("account", "section_no", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("account").orderBy("section_no", "_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
