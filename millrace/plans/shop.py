@@ -143,11 +143,16 @@ def read_mart_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
     return rows.withColumn("order_date_sk", F.lit(day)).select(*MART_SCHEMA_COLUMNS)
 
 
+def line_sums(details: DataFrame) -> DataFrame:
+    """Per order: the sum and number of its distinct lines (one shuffle on order_id)."""
+    return (details.repartition("order_id").dropDuplicates()
+            .groupBy("order_id")
+            .agg(F.sum("total_price").alias("line_sum"), F.count(F.lit(1)).alias("line_count")))
+
+
 def order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Each order's stored total beside the sum of its distinct lines."""
-    per_order = (details.repartition("order_id").dropDuplicates()
-                 .groupBy("order_id")
-                 .agg(F.sum("total_price").alias("line_sum"), F.count(F.lit(1)).alias("line_count")))
+    per_order = line_sums(details)
     joined = orders.select("order_id", F.col("total_amount").alias("stored_amount")).join(
         per_order, "order_id", "left")
     total = F.coalesce(F.col("line_sum"), F.lit(0)).cast("decimal(20,2)")
@@ -162,14 +167,13 @@ def reconcile_order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
 
     Orders without lines keep their stored total; ``changed`` tells which totals moved.
     """
-    totals = order_totals(orders, details)
-    return (orders.join(totals.select("order_id", "line_count", F.col("total_amount").alias("line_sum"),
-                                      "stored_amount"), "order_id")
-            .select("order_id", "user_id", "order_date",
-                    F.when(F.col("line_count") > 0, F.col("line_sum").cast("decimal(10,2)"))
-                    .otherwise(F.col("stored_amount")).alias("total_amount"),
-                    "status", "delivery_date",
-                    ((F.col("line_count") > 0) & (F.col("line_sum") != F.col("stored_amount"))).alias("changed")))
+    has_lines = F.coalesce(F.col("line_count"), F.lit(0)) > 0
+    return orders.join(line_sums(details), "order_id", "left").select(
+        "order_id", "user_id", "order_date",
+        F.when(has_lines, F.col("line_sum").cast("decimal(10,2)")).otherwise(F.col("total_amount"))
+        .alias("total_amount"),
+        "status", "delivery_date",
+        (has_lines & (F.col("line_sum") != F.col("total_amount"))).alias("changed"))
 
 
 def fill_order_defaults(orders: DataFrame, load_ts: dt.datetime) -> DataFrame:
