@@ -87,3 +87,15 @@ def test_head_tail_and_date_ranges(spark):
     assert sorted(r["order_id"] for r in ht if r["end"] == "tail") == [3, 4, 5, 6, 7]
     days = shop.date_ranges(orders.limit(1)).collect()
     assert [(r["day"], r["day_no"]) for r in days] == [(dt.date(2022, 2, 3), 1), (dt.date(2022, 2, 4), 2)]
+
+
+def test_reconcile_order_totals(spark):
+    orders = _orders(spark, [(1, 7, None, Decimal("30.00"), "Completed", None),
+                             (2, 7, None, Decimal("9.99"), None, None),
+                             (3, 8, None, Decimal("5.00"), None, None)])
+    lines = _lines(spark, [(1, 1, 5, 1, Decimal("10"), Decimal("10.00")), (1, 1, 5, 1, Decimal("10"), Decimal("10.00")),
+                           (2, 1, 5, 2, Decimal("10"), Decimal("20.00")), (3, 3, 6, 1, Decimal("5"), Decimal("5.00"))])
+    got = {r["order_id"]: (r["total_amount"], r["changed"]) for r in shop.reconcile_order_totals(orders, lines).collect()}
+    assert got == {1: (Decimal("30.00"), False), 2: (Decimal("9.99"), False), 3: (Decimal("5.00"), False)}
+    fixed = shop.reconcile_order_totals(orders.filter("order_id = 1").withColumn("total_amount", F.lit(Decimal("1.00"))), lines)
+    assert [(r["total_amount"], r["changed"]) for r in fixed.collect()] == [(Decimal("30.00"), True)]
