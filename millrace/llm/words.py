@@ -117,13 +117,13 @@ def words_of(texts: pa.Array, codes: np.ndarray = SPACED) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of a few MB of text, so that scratch arrays stay small."""
     for batch in batches:
         sizes = text_bytes(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
-            end = int(np.searchsorted(sizes, sizes[at] + PIECE_BYTES, "right")) - 1
+            end = int(np.searchsorted(sizes, sizes[at] + size, "right")) - 1
             end = min(max(end, at + 1), at + PIECE_ROWS, batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
