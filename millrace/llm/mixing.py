@@ -65,22 +65,15 @@ def _with(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """Decide how many words of each document the mix takes.
-
-    Returns one row per row of ``docs``: the id column, size (its words; null text: 0), source_size,
-    target (words wanted of its source) and taken. ``taken`` is whole copies of the document plus, for
-    documents in a source's last bucket, a leading part of one more copy; it never passes twice the
-    size. The sum over a source meets its target up to a word per cut document. A null source is a
-    source of its own; sources without words have target 0. The choice depends on id and text alone, so reruns
-    agree. Other columns are not read.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sized = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+def _sized(docs: DataFrame, keep: Column, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    return docs.select(
+        keep.alias("row"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(id_col, text_col).alias("place")).checkpoint()
+        F.xxhash64(id_col, text_col).alias("place"))
+
+
+def _decided(rows: DataFrame, sized: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
+    """``rows`` with source_size, target and taken, as all of ``sized`` decides."""
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share).checkpoint()
     budgets = sources.filter("source_size > 0").select(
         "source", F.expr("target - source_size * floor(target / source_size)").alias("budget"))
@@ -92,9 +85,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     place, edge = (F.struct(_bucket(1), _bucket(2)), F.struct("edge1", "edge2"))
     more = F.when(place < edge, F.col("size")).when(place == edge, F.round(F.col("size") * F.col("part"))).otherwise(0)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    return _with(_with(sized, sources), edges).select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
-        (copies * F.col("size") + F.coalesce(more, F.lit(0))).cast("long").alias("taken"))
+    taken = (copies * F.col("size") + F.coalesce(more, F.lit(0))).cast("long")
+    return _with(rows, _with(sources, edges)).select("row", "size", "source_size", "target", taken.alias("taken"))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """Decide how many words of each document the mix takes.
+
+    Returns one row per row of ``docs``: the id column, size (its words; null text: 0), source_size,
+    target (words wanted of its source) and taken. ``taken`` is whole copies of the document plus, for
+    documents in a source's last bucket, a leading part of one more copy; it never passes twice the
+    size. The sum over a source meets its target up to a word per cut document. A null source is a
+    source of its own; sources without words have target 0. The choice depends on id and text alone, so
+    reruns agree. Other columns are not read.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    sized = _sized(docs, F.col(id_col), id_col, text_col, source_col).checkpoint()
+    return _decided(sized, sized, weights, share).withColumnRenamed("row", id_col)
 
 
 def copies_of(size: Column, taken: Column) -> Column:
@@ -110,6 +118,22 @@ def leading_words(text: Column, size: Column, words: Column) -> Column:
     return F.when(words >= size, text).otherwise(F.array_join(F.slice(parts, F.lit(1), words.cast("int")), ""))
 
 
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """The mix itself: a row for each copy of a document that is taken, the last one cut if need be.
+
+    ``docs`` has doc_id, text and source; all its columns stay. Adds (or replaces) copy, from 1, and taken, the words
+    of this copy. Documents without words are not taken.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    sized = _sized(docs, F.lit(None), "doc_id", "text", "source").checkpoint()
+    rows = _sized(docs, F.struct("*"), "doc_id", "text", "source")
+    taken = _decided(rows, sized, weights, share).select(
+        "row", "size", F.posexplode(copies_of(F.col("size"), F.col("taken"))).alias("at", "words"))
+    text = leading_words(F.col("row.text"), F.col("size"), F.col("words"))
+    return taken.select(F.col("row").withField("text", text).withField("copy", F.col("at") + 1).withField(
+        "taken", F.col("words")).alias("row")).select("row.*")
+
+
 def mix_sources_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default mix over all documents of a landing folder."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))

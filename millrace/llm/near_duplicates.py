@@ -264,6 +264,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         component.eqNullSafe(F.col("id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (with doc_id and text) less all but one document of each component.
+
+    All columns stay. Of rows that repeat both doc_id and text, one stays.
+    """
+    verdicts = near_duplicates(docs).groupBy(F.col("doc_id").alias("of")).agg(
+        F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    rows = docs.select(F.struct("*").alias("row")).join(
+        verdicts.filter("not kept or repeated"), F.col("row.doc_id").eqNullSafe(F.col("of")), "left").filter(
+        F.coalesce("kept", F.lit(True))).withColumn("repeated", F.coalesce("repeated", F.lit(False)))
+    once = rows.filter("repeated").groupBy("row.doc_id", "row.text").agg(F.first("row").alias("row")).select("row")
+    return rows.filter(~F.col("repeated")).select("row").union(once).select("row.*")
+
+
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of near copies over all documents of a landing folder."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
