@@ -31,8 +31,8 @@ def purchases(orders: DataFrame, details: DataFrame) -> DataFrame:
 
 def purchase_ref_id(ref: Column) -> Column:
     """A purchase reference written as a number ('123.0' is 123); non-integers match nothing."""
-    number = ref.try_cast("decimal(38,6)")
-    return F.when(number == F.floor(number), number.cast("bigint"))
+    number = ref.try_cast("decimal(38,18)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def product_feedback(feedback: DataFrame) -> DataFrame:
@@ -83,6 +83,16 @@ def _products_with_category(products: DataFrame, categories: DataFrame) -> DataF
             .drop("category_id"))
 
 
+def _with_purchases(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customers with each of their purchases, and those without any.
+
+    An inner join, so that adaptive execution can split a customer with very many purchases;
+    a left join could not split its right side.
+    """
+    without = customers.join(lines.select("user_id").distinct(), "user_id", "left_anti")
+    return customers.join(lines, "user_id").unionByName(without, allowMissingColumns=True)
+
+
 def customer_flat(t: dict[str, DataFrame]) -> DataFrame:
     """Every customer × contact preference × purchase (with product, category and every
     matching product feedback), exact duplicates removed."""
@@ -93,7 +103,7 @@ def customer_flat(t: dict[str, DataFrame]) -> DataFrame:
                               F.col("comment").alias("review")), "order_detail_id", "left"))
     users = t["shop_users"].select("user_id", "first_name", "last_name", "email", "loyalty_status")
     contacts = t["customer_contacts"].select(F.col("customer_id").alias("user_id"), "contact_type")
-    flat = users.join(contacts, "user_id", "left").join(enriched, "user_id", "left")
+    flat = _with_purchases(users.join(contacts.distinct(), "user_id", "left"), enriched)
     return flat.select("user_id", "first_name", "last_name", "email", "loyalty_status", "contact_type",
                        "order_detail_id", "order_date", "product_id", "product_name", "category_name",
                        "price", "quantity", "product_rating", "review").dropDuplicates()
@@ -111,7 +121,7 @@ def customer_mart(t: dict[str, DataFrame]) -> DataFrame:
     enriched = (purchases(t["shop_orders"], t["order_details"])
                 .join(_products_with_category(t["catalog_products"], t["product_categories"]), "product_id", "left")
                 .join(first_product_feedback(t["customer_feedback"]), "order_detail_id", "left"))
-    mart = per_customer.join(enriched, "user_id", "left")
+    mart = _with_purchases(per_customer, enriched)
     return mart.select("user_id", "first_name", "last_name", "email", "loyalty_status", "discount", "contacts",
                        "order_detail_id", "order_date", "product_id", "product_name", "category_name", "price",
                        "quantity", "product_rating", "review", "service_rating", "service_comment")

@@ -126,12 +126,12 @@ MATERIALIZE_MODES = ["none", "cache", "memory_and_disk", "checkpoint"]
 
 def _materialize(df: DataFrame, mode: str) -> DataFrame:
     if mode == "cache":
-        return df.cache()
+        return df.persist(StorageLevel.MEMORY_ONLY)
     if mode == "memory_and_disk":
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     if mode == "checkpoint":
         ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=False)
+        return df.checkpoint()
     return df
 
 
@@ -141,13 +141,14 @@ def price_spread_materialized(spark: SparkSession, sales: DataFrame, day: dt.dat
 
     For each mode the filtered input is materialised once (fill time measured on its
     own), the report is timed as the mean of ``runs`` runs after a warm-up, stored, and
-    the materialised copy is released.  Returns the stored reports and the timings.
+    the materialised copy is released (a checkpoint goes when Spark's cleaner may remove it).
+    Timings are stored beside the reports, in ``<out_path>_timings``.  Returns both.
     """
     out_path = out_path or work_path(spark, "price_spread_modes")
     timings = []
     for mode in MATERIALIZE_MODES:
-        kept = _materialize(one_addon_sales(sales, day), mode)
         t0 = time.perf_counter()
+        kept = _materialize(one_addon_sales(sales, day), mode)
         kept.write.format("noop").mode("overwrite").save()
         fill = time.perf_counter() - t0
         report = price_spread(kept)
@@ -161,6 +162,7 @@ def price_spread_materialized(spark: SparkSession, sales: DataFrame, day: dt.dat
         if mode in ("cache", "memory_and_disk"):
             kept.unpersist()
         timings.append({"mode": mode, "fill_sec": fill, "mean_sec": sum(spent) / len(spent)})
+    spark.createDataFrame(timings, "mode string, fill_sec double, mean_sec double").write.parquet(f"{out_path}_timings")
     stored = spark.read.schema("grouping string, age int, gender string, unit_price_diff double, "
                                "total_price_diff double, mode string").parquet(out_path)
     return stored.select("mode", "grouping", "age", "gender", "unit_price_diff", "total_price_diff"), timings

@@ -140,7 +140,7 @@ def bad_messages_job(spark: SparkSession, folder: str, quarantine: str | None =
     # Only the (few) bad rows are de-duplicated, so payloads of good messages never shuffle.
     bad = bad_messages(_messages(spark, folder)).distinct()
     path = quarantine or work_path(spark, "bad_messages")
-    bad.write.mode("append").parquet(path)
+    bad.write.mode("overwrite").parquet(path)
     return spark.read.schema("topic string, kafka_partition int, kafka_offset bigint, payload string").parquet(path)
 
 

@@ -38,14 +38,13 @@ def order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Distinct order lines inner-joined to their orders.
 
     Orders carry a unique ``order_id``, so de-duplicating the line columns after the
-    join equals de-duplicating before it.  Lines are hash-partitioned on ``order_id``
-    up front: a sort-merge join reuses that partitioning, a broadcast join keeps it, and
-    either way the distinct and any per-order aggregate that follows need no further
-    shuffle of the line table.
+    join equals de-duplicating before it.  Joined lines are hash-partitioned on
+    ``order_id``: after a broadcast join only the lines that are needed move, after a
+    sort-merge join they lie so already, and the distinct and any per-order aggregate
+    that follows need no further shuffle.
     """
-    joined = details.repartition("order_id").join(orders.select("order_id", "user_id", "order_date", "total_amount"),
-                          "order_id", "inner")
-    return joined.dropDuplicates(LINE_COLUMNS)
+    joined = details.join(orders.select("order_id", "user_id", "order_date", "total_amount"), "order_id", "inner")
+    return joined.repartition("order_id").dropDuplicates(LINE_COLUMNS)
 
 
 def day_key(order_date: Column, as_int: bool = False) -> Column:
@@ -210,20 +209,22 @@ def head_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
 FIXED_REFRESH_DAY = dt.date(2024, 3, 1)
 
 
+def _stored_mart(spark: SparkSession, mart: DataFrame, target: str | None) -> DataFrame:
+    path, columns = target or work_path(spark, "sales_mart"), mart.columns
+    write_mart(mart, path)
+    return spark.read.schema(mart.schema).parquet(path).select(*columns)
+
+
 def sales_mart_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """The mart over the landing tables; with ``target``, also replace the stored copy there."""
-    mart = sales_mart(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_details"))
-    if target is not None:
-        write_mart(mart, target)
-    return mart
+    """Replace the stored mart at ``target`` by one over the landing tables; return the stored rows."""
+    return _stored_mart(spark, sales_mart(read_table(spark, folder, "shop_orders"),
+                                          read_table(spark, folder, "order_details")), target)
 
 
 def sales_mart_int_key_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    mart = sales_mart(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_details"),
-                      int_key=True)
-    if target is not None:
-        write_mart(mart, target)
-    return mart
+    """As ``sales_mart_job``, with an integer day key."""
+    return _stored_mart(spark, sales_mart(read_table(spark, folder, "shop_orders"),
+                                          read_table(spark, folder, "order_details"), int_key=True), target)
 
 
 def sales_mart_distinct_orders_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ TOPIC_FIELDS: dict[str, list[tuple[str, str]]] = {
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 # ISO local date-time: date 'T' hours:minutes, optional seconds and fraction, no zone.
-ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
+ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?\z"
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -40,7 +40,10 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def _with_parsed(messages: DataFrame, topics: list[str], keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``_j``: the payload parsed once into the known fields of
-    ``topics`` (as VARIANTs) and a malformed-record column.
+    ``topics`` (as VARIANTs), or null if it is not one JSON object.
+
+    The payload is read as the first item of an array whose second one is a marker. Text after
+    the object, a second object or a cut one changes what follows it, so the marker shows them all.
 
     The parse sits behind a one-row generator so that every later field reference reads
     the same parsed struct instead of being rewritten into a parse of its own.
@@ -48,9 +51,13 @@ def _with_parsed(messages: DataFrame, topics: list[str], keep: list[str]) -> Dat
     names: list[str] = []
     for topic in topics:
         names += [n for n, _ in TOPIC_FIELDS[topic] if n not in names]
-    schema = ", ".join(f"`{n}` variant" for n in names) + ", `_malformed` string"
-    parsed = F.from_json(F.col("payload"), schema, {"columnNameOfCorruptRecord": "_malformed"})
-    return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias("_j")))))
+    fields = ", ".join(f"`{n}`: variant" for n in names)
+    items = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit(',{"_end":true}]')),
+                        f"array<struct<{fields}, `_end`: boolean>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    rows = messages.select(*keep, F.inline(F.array(F.struct(items.alias("_items")))))
+    whole = (F.size("_items") == 2) & F.get("_items", F.lit(1))["_end"]
+    return rows.select(*keep, F.when(whole, F.get("_items", F.lit(0))).alias("_j"))
 
 
 def _type_ok(kind: Column, declared: str, raw: Column) -> Column:
@@ -79,7 +86,7 @@ def _value(raw: Column, declared: str) -> Column:
 
 def _decoded(parsed, topic: str) -> tuple:
     """(good condition, typed field columns) for one topic over its parsed struct."""
-    good = F.coalesce(parsed.isNotNull() & parsed["_malformed"].isNull(), F.lit(False))
+    good = parsed.isNotNull()
     values = []
     for name, declared in TOPIC_FIELDS[topic]:
         raw = parsed[name]

@@ -31,7 +31,7 @@ def load_csv_folder(spark: SparkSession, folder: str, schemas: dict[str, str], s
     return tables
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Write with a header in UTF-8; ``single_file`` gathers a small report into one file."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("sep", sep).option("encoding", "UTF-8")

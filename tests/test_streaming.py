@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.plans import messages
 from millrace.sources.landing import read_table
 from millrace.streaming import jobs
-from millrace.streaming.sources import folder_messages, stage_replay
+from millrace.streaming.sources import arrival_slices, folder_messages
 
 
 def _rows(df, cols):
@@ -23,18 +23,17 @@ def _run(query):
 def test_top_users_and_counts_resume_after_stop(spark, small_dir, scratch):
     landed = read_table(spark, small_dir, "broker_messages").filter(F.col("topic") == "user_activity")
     replay = f"{scratch}/replay"
-    total = stage_replay(landed, replay, slices=4, first=0, last=2)
-    for first, last in [(None, None), (2, None)]:
-        if first is not None:
-            stage_replay(landed, replay, slices=4, first=first, last=last)
+    parts = arrival_slices(landed, f"{scratch}/slices", 3)
+    # The oldest messages arrive last, after far newer ones.
+    for part in (parts[1], parts[2], parts[0]):
+        part.write.mode("append").parquet(replay)
         _run(jobs.run_top_users(folder_messages(spark, replay), f"{scratch}/ck_top", f"{scratch}/top"))
         _run(jobs.run_activity_counts(folder_messages(spark, replay), f"{scratch}/ck_counts", f"{scratch}/counts"))
-    assert total == 4
     activity = messages.parsed(landed, "user_activity")
     want_top = _rows(messages.top_users(activity), ["rank", "user_id", "actions"])
     top = jobs.latest_batch(spark, f"{scratch}/top", "rank int, " + jobs.COUNTS_SCHEMA)
     assert _rows(top, ["rank", "user_id", "actions"]) == want_top
-    counts = jobs.latest_batch(spark, f"{scratch}/counts", jobs.COUNTS_SCHEMA)
+    counts = jobs.current_counts(spark, f"{scratch}/counts")
     want = (activity.filter("user_id IS NOT NULL").groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("actions"), F.min("arrival_time").alias("first_arrival")))
     assert _rows(counts, ["user_id", "actions", "first_arrival"]) == _rows(want, ["user_id", "actions", "first_arrival"])
@@ -44,10 +43,12 @@ def test_suspicious_stream_equals_batch(spark, small_dir, scratch):
     landed = read_table(spark, small_dir, "broker_messages").filter(F.col("topic") == "transactions")
     holders = read_table(spark, small_dir, "card_holders")
     replay = f"{scratch}/replay"
-    stage_replay(landed, replay, slices=2, first=0, last=1)
+    parts = arrival_slices(landed, f"{scratch}/slices", 2)
+    parts[0].write.parquet(replay)
     _run(jobs.run_suspicious(folder_messages(spark, replay), holders, "transactions", "flagged", f"{scratch}/ck",
                              sink_path=f"{scratch}/topics"))
-    stage_replay(landed, replay, slices=2, first=1)
+    parts[1].write.mode("append").parquet(replay)
+    parts[0].write.mode("append").parquet(replay)   # copies in a later file are not published again
     _run(jobs.run_suspicious(folder_messages(spark, replay), holders, "transactions", "flagged", f"{scratch}/ck",
                              sink_path=f"{scratch}/topics"))
     out = spark.read.parquet(f"{scratch}/topics/flagged")
@@ -60,9 +61,10 @@ def test_suspicious_stream_equals_batch(spark, small_dir, scratch):
 def test_live_ledger_applies_each_operation_once(spark, small_dir, scratch):
     landed = read_table(spark, small_dir, "broker_messages").filter(F.col("topic") == "account_ops")
     replay = f"{scratch}/replay"
-    stage_replay(landed, replay, slices=3, first=0, last=1)
+    parts = arrival_slices(landed, f"{scratch}/slices", 2)
+    parts[0].write.parquet(replay)
     _run(jobs.run_ledger(folder_messages(spark, replay), f"{scratch}/ck", f"{scratch}/out"))
-    stage_replay(landed, replay, slices=3, first=1)
+    parts[1].write.mode("append").parquet(replay)
     _run(jobs.run_ledger(folder_messages(spark, replay), f"{scratch}/ck", f"{scratch}/out"))
     out = spark.read.parquet(f"{scratch}/out")
     ops = messages.account_operations(messages.parsed(landed, "account_ops"))
