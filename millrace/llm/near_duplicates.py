@@ -29,7 +29,7 @@ SIMILARITY = 85          # percent of the union that two sets share at least
 SIGNATURE = 64           # minwise tokens per set
 TREES = 10
 NODE_LIMIT = 4_000       # sets compared exhaustively in one node
-LEVELS = 24              # a node still larger below the last level is a candidate class as it is
+LEVELS = 5               # a node still larger below the last level is a candidate class as it is
 CLASS_WORDS = 1_000_000  # shingles of a class that one task confirms at once
 SLACK = 4.0              # standard errors by which a signature may understate a similarity
 FILTER_BITS = 1 << 23    # size of the filter of sets whose shingles are needed again
