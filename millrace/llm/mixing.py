@@ -19,6 +19,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5          # size of the mix, as a part of all words
 MOST_REPEATS = 2.0   # a source gives at most so many times its size
 BUCKET_BITS = 12
+SENT_SOURCES = 100_000   # up to so many sources, their thresholds go to every task; else they are joined by shuffle
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -86,7 +87,10 @@ def _decided(rows: DataFrame, sized: DataFrame, weights: tuple[float, ...], shar
     more = F.when(place < edge, F.col("size")).when(place == edge, F.round(F.col("size") * F.col("part"))).otherwise(0)
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     taken = (copies * F.col("size") + F.coalesce(more, F.lit(0))).cast("long")
-    return _with(rows, _with(sources, edges)).select("row", "size", "source_size", "target", taken.alias("taken"))
+    plan = _with(sources, edges)
+    if sources.count() <= SENT_SOURCES:
+        plan = F.broadcast(plan)
+    return _with(rows, plan).select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
