@@ -1,8 +1,6 @@
 """Streaming jobs replayed from landed messages: final results equal the batch jobs,
 and a restart from the checkpoint neither loses nor repeats input."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from millrace.plans import messages
