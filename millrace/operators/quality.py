@@ -111,10 +111,11 @@ def constraint_audit(tables: dict[str, DataFrame], rules: dict[str, TableRules]
     return out
 
 
-def check_rows(df: DataFrame, rules: TableRules) -> DataFrame:
+def check_rows(df: DataFrame, rules: TableRules, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add ``accepted`` and ``reason`` (the first failed rule, in rule order) to every row.
 
-    Order: not-null, length, domain, then uniqueness within the batch.  Uniqueness is
+    Order: not-null, length, domain, uniqueness within the batch, then foreign keys, which
+    are checked when the ``tables`` they refer to are given.  Uniqueness is
     decided from per-value counts joined back on the value, so a hot value is
     pre-aggregated instead of being gathered into one window partition.
     """
@@ -132,6 +133,10 @@ def check_rows(df: DataFrame, rules: TableRules) -> DataFrame:
                     .select(col, F.lit(True).alias(f"_dup_{col}")))
         out = out.join(repeated, col, "left")
         checks.append((f"unique:{col}", F.coalesce(F.col(f"_dup_{col}"), F.lit(False))))
+    for col, (ref_table, ref_col) in (rules.foreign_keys if tables else {}).items():
+        known = tables[ref_table].select(F.col(ref_col).alias(col)).distinct().withColumn(f"_ref_{col}", F.lit(True))
+        out = out.join(known, col, "left")
+        checks.append((f"fk:{col}", F.col(col).isNotNull() & F.col(f"_ref_{col}").isNull()))
     reason = F.lit(None).cast("string")
     for rule, cond in reversed(checks):
         reason = F.when(cond, F.lit(rule)).otherwise(reason)

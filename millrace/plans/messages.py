@@ -16,6 +16,7 @@ from millrace.operators.topk import counts_with_first_seen, top_k
 from millrace.session import ensure_checkpoint_dir, work_path
 from millrace.sources.broker import bad_messages, decode_topic
 from millrace.sources.landing import read_table
+from millrace.sources.stores import ParquetStore
 
 ARRIVAL_ORDER = ["arrival_time", "kafka_partition", "kafka_offset"]
 NIGHT_HOURS = [23, 0, 1, 2, 3, 4]
@@ -60,6 +61,24 @@ def suspicious(transactions: DataFrame, holders: DataFrame, threshold: float = 1
     return enrich_with_holders(flag_suspicious(transactions, threshold, hours), holders)
 
 
+def refreshed_holders(holders: DataFrame, arrivals: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Card holders with newly arrived ones added and last known locations from the transactions.
+
+    The first arrival of an unknown user counts. A location comes from the user's latest transaction by event
+    time that names one, so an older transaction that arrives late changes nothing.
+    """
+    details = F.struct(*HOLDER_COLUMNS)
+    fresh = (arrivals.filter(F.col("user_id").isNotNull()).join(holders.select("user_id"), "user_id", "left_anti")
+             .groupBy("user_id").agg(F.min_by(details, "arrival_no").alias("holder")).select("user_id", "holder.*"))
+    everyone = holders.select("user_id", *HOLDER_COLUMNS, F.lit("existing").alias("source")).unionByName(
+        fresh.withColumn("source", F.lit("appended")))
+    seen = (transactions.filter(F.col("timestamp").isNotNull() & (F.col("location") != ""))
+            .groupBy("user_id").agg(F.max_by("location", F.struct("timestamp", *ARRIVAL_ORDER)).alias("seen_at")))
+    return everyone.join(seen, "user_id", "left").select(
+        "user_id", "name", "registration_address",
+        F.coalesce("seen_at", "last_known_location").alias("last_known_location"), "source")
+
+
 def json_value():
     """A flagged transaction with its holder details as one JSON object text.
 
@@ -156,6 +175,16 @@ def suspicious_json_job(spark, folder):
     return as_json_messages(suspicious_job(spark, folder))
 
 
+def refresh_card_holders_job(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
+    """Replace the stored client table by the refreshed one and return it."""
+    fresh = refreshed_holders(read_table(spark, folder, "card_holders"),
+                              read_table(spark, folder, "card_holder_arrivals"),
+                              parsed(_messages(spark, folder), "transactions"))
+    target = ParquetStore(spark, target_root or work_path(spark, "client_store"))
+    target.write(fresh, "clients")
+    return target.read("clients")
+
+
 def ledger_job(spark, folder):
     return ledger(account_operations(parsed(_messages(spark, folder), "account_ops")))
 
@@ -286,3 +315,24 @@ l(account, rn, seq, accepted, late, bal, lt, ls) AS (
                   COALESCE(CASE WHEN o.kind = 'deposit' THEN o.value > 0
                                 WHEN o.kind = 'withdraw' THEN o.value > 0 AND o.value < l.bal ELSE false END, false) AS ok) x)
 SELECT account, seq, accepted, late, bal AS balance_after FROM l"""
+
+REFRESH_CARD_HOLDERS_SQL = f"""WITH t AS ({PARSE_TRANSACTIONS_SQL}),
+seen AS (SELECT DISTINCT ON (user_id) user_id, location FROM t WHERE "timestamp" IS NOT NULL AND location <> ''
+         ORDER BY user_id, "timestamp" DESC, arrival_time DESC, kafka_partition DESC, kafka_offset DESC),
+fresh AS (SELECT DISTINCT ON (user_id) * FROM card_holder_arrivals WHERE user_id IS NOT NULL
+          AND user_id NOT IN (SELECT user_id FROM card_holders) ORDER BY user_id, arrival_no),
+h AS (SELECT *, 'existing' AS source FROM card_holders
+      UNION ALL SELECT user_id, name, registration_address, last_known_location, 'appended' FROM fresh)
+SELECT h.user_id, name, registration_address, COALESCE(seen.location, last_known_location) AS last_known_location, source
+FROM h LEFT JOIN seen ON seen.user_id = h.user_id"""
+
+LEDGER_DIVERGENCE_SQL = f"""WITH b AS ({LEDGER_SQL}), s AS ({LEDGER_STREAM_SQL}),
+j AS (SELECT b.account, b.seq, b."time", s.late, b.balance_after AS batch, s.balance_after AS live,
+      b.accepted <> s.accepted OR b.balance_after <> s.balance_after AS diverges
+      FROM b JOIN s ON s.account = b.account AND s.seq = b.seq)
+SELECT account, COUNT(*) AS operations, COUNT(*) FILTER (WHERE late) AS late_ops,
+       COUNT(*) FILTER (WHERE diverges) AS diverging_ops,
+       arg_min(seq, ("time", seq)) FILTER (WHERE diverges) AS first_diverging_seq,
+       arg_max(batch, ("time", seq)) AS batch_balance, arg_max(live, ("time", seq)) AS live_balance,
+       CAST(arg_max(live, ("time", seq)) - arg_max(batch, ("time", seq)) AS DECIMAL(18,2)) AS difference
+FROM j GROUP BY account"""

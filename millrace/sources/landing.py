@@ -42,6 +42,16 @@ LANDING_SCHEMAS: dict[str, str] = {
         "comment string"),
 }
 
+# Batches that wait to be taken into the tables above, and exported files.
+ARRIVAL_SCHEMAS: dict[str, str] = {
+    "catalog_arrivals": (
+        "arrival_no bigint, listing_text string, category_id bigint, price decimal(10,2), stock_quantity int, "
+        "creation_date timestamp_ntz"),
+    "card_holder_arrivals": (
+        "arrival_no bigint, user_id bigint, name string, registration_address string, last_known_location string"),
+    "purchase_exports": "file_id bigint, file_name string, separator string, content string",
+}
+
 # The five tables of the shop database, in load order (parents before children).
 SHOP_TABLES = ["product_categories", "shop_users", "catalog_products", "shop_orders", "order_details"]
 
@@ -66,7 +76,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily scan one landing table of ``folder`` under its declared schema."""
-    return spark.read.schema(LANDING_SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema((LANDING_SCHEMAS | ARRIVAL_SCHEMAS)[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
