@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from millrace.operators.synth import fit_copula, sample_copula
+from millrace.operators.synth import fit_copula, sample_copula, synthesize
 from millrace.plans import devices
 from millrace.sources.landing import LANDING_SCHEMAS
 
@@ -91,3 +91,16 @@ def test_synthesizer_laws(spark, data_root):
     again = sample_copula(spark, model, 50000, seed=3, partitions=3).toPandas()
     assert again.astype(str).sort_values(list(again.columns)).reset_index(drop=True).equals(
         got.astype(str).sort_values(list(got.columns)).reset_index(drop=True))
+
+
+def test_synthesizer_odd_columns(spark):
+    # Made-up rows: many different texts, one text on half of the rows, a column of NULLs, two far numbers.
+    rows = [(f"t{i}" if i % 2 else "same", None, 1.0 if i % 4 else 9.0, None if i % 10 == 0 else "x") for i in range(2000)]
+    table = spark.createDataFrame(rows, "many string, none string, far double, few string")
+    got = synthesize(table, 4000, seed=5).toPandas()
+    assert len(got) == 4000 and got["none"].isna().all()
+    assert abs((got["many"] == "same").mean() - 0.5) < 0.01 and got["many"].nunique() > 900
+    assert set(got["many"]) <= {r[0] for r in rows} and abs(got["few"].isna().mean() - 0.1) < 0.01
+    assert abs((got["far"] == 9.0).mean() - 0.25) < 0.01 and (got["far"] == got["far"].round()).all()
+    nothing = synthesize(table.limit(0), 3).collect()
+    assert [tuple(r) for r in nothing] == [(None,) * 4] * 3
