@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from millrace.session import ensure_checkpoint_dir
 
 
-def _stars(edges: DataFrame, larger: bool) -> DataFrame:
+#: A vertex with more than one in so many of all edges is a hub.
+HUB_SHARE = 1_000
+
+
+def _stars(edges: DataFrame, larger: bool, n: int) -> DataFrame:
     """Link every neighbour of a vertex (only its larger ones, or it and its smaller ones) to the
-    smallest vertex around it."""
+    smallest vertex around it.
+
+    ``n`` is about the number of edges. Fewer than twice ``HUB_SHARE`` vertices can be hubs, so theirs
+    go to every task and no task gets all edges of one.
+    """
     if larger:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    joined = edges.join(least, "a")
+    least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("degree"))
+    hubs = F.broadcast(least.filter(F.col("degree") > n / HUB_SHARE).drop("degree"))
+    others = least.filter(F.col("degree") <= n / HUB_SHARE).drop("degree")
+    joined = edges.join(hubs, "a").union(edges.join(hubs, "a", "left_anti").join(others, "a"))
     if larger:
         out = joined.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
@@ -35,7 +45,7 @@ def components(edges: DataFrame) -> DataFrame:
     state = F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")
     before = edges.agg(*state).first()
     while before["n"]:
-        edges = _stars(_stars(edges, True), False).checkpoint()
+        edges = _stars(_stars(edges, True, before["n"]).checkpoint(), False, before["n"]).checkpoint()
         now = edges.agg(*state).first()
         if now == before:
             break
