@@ -1,7 +1,7 @@
 """Log probabilities of whole documents under a language model learnt from the corpus.
 
 Every training document is counted: how often each word occurs. The commonest words form the vocabulary of
-a gated recurrent network, which learns from a fixed share of the documents in parallel; after each round the
+a gated recurrent network, which learns from the same documents in parallel; after each round the
 learners' weights are averaged. A word outside the vocabulary gets the network's probability of
 meeting such a word, times its share of all of them by the counts.
 """
@@ -22,7 +22,6 @@ from millrace.session import ensure_checkpoint_dir
 
 VOCABULARY = 2_000       # words that the network tells apart
 HEAD = 200_000           # most words whose counts are sent to every task; the others' are joined
-SHARE = 0.08             # of the training documents, from which the network learns
 LEARNER_BYTES = 8 << 20  # text per learner and round
 ROUNDS = 2
 BATCH_BYTES = 12 << 20   # text that is scored side by side
@@ -105,21 +104,19 @@ def _average(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": chunk, "weights": pa.array([mean.tolist()], pa.list_(pa.float32()))})
 
 
-def train_model(texts: DataFrame, head: Head, weights: np.ndarray, share: float = SHARE, rounds: int = ROUNDS) -> GatedModel:
-    """Learn from ``share`` of ``texts`` (columns place: a hash, and text), each once.
+def train_model(texts: DataFrame, head: Head, weights: np.ndarray, rounds: int = ROUNDS) -> GatedModel:
+    """Learn from all ``texts`` (columns place: a hash, and text), each once.
 
     The number of learners grows with the corpus; what one reads does not.
     """
     context, model = texts.sparkSession.sparkContext, GatedModel(weights)
     sent_head = context.broadcast(head)
-    part = F.pmod("place", F.lit(1 << 20))
-    chosen = texts.filter(part < int(share * (1 << 20))).select(
-        F.floor(part * rounds / (share * (1 << 20))).alias("round"), "place", "text").checkpoint()
-    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.select(F.pmod("place", F.lit(rounds)).alias("round"), "place", "text").checkpoint()
+    size = dealt.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     learners = 1 + size // rounds // LEARNER_BYTES
     for turn in range(rounds):
         sent = context.broadcast(model)
-        learnt = chosen.filter(F.col("round") == turn).groupBy(
+        learnt = dealt.filter(F.col("round") == turn).groupBy(
             F.pmod(F.xxhash64("place"), F.lit(learners)).alias("learner")).applyInArrow(
             _learn(sent, sent_head), "chunk long, weights array<float>")
         rows = learnt.groupBy("chunk").applyInArrow(_average, "chunk long, weights array<float>").collect()
