@@ -31,8 +31,9 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,512}+(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])")
 CHARS_PER_TOKEN = 1.8
+PIECE_CHARS = 512     # longer strings are tested in pieces that overlap by half
 #: Digests (MD5, SHA-1, SHA-2), UUIDs, plain numbers such as card, phone and serial numbers, and
 #: words: compounds of some languages pack as badly as random letters.
 IDENTIFIER = re.compile(
@@ -59,6 +60,15 @@ def chars_per_token(text: str, ranks: bytes) -> float:
     return len(text) / max(1, len(_encoding(ranks).encode_ordinary(text)))
 
 
+def _is_random(text: str, ranks: bytes, limit: float) -> bool:
+    return not IDENTIFIER.fullmatch(text) and chars_per_token(text, ranks) < limit
+
+
+def _has_random_piece(text: str, ranks: bytes, limit: float) -> bool:
+    half = PIECE_CHARS // 2
+    return any(_is_random(text[at:at + PIECE_CHARS], ranks, limit) for at in range(0, max(1, len(text) - half), half))
+
+
 def find_secrets(text: str, ranks: bytes, limit: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """All spans (start, index of the kind, end) of one text in order; positions count characters."""
     found, lower = [], text.lower()
@@ -67,7 +77,7 @@ def find_secrets(text: str, ranks: bytes, limit: float = CHARS_PER_TOKEN) -> lis
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if not IDENTIFIER.fullmatch(m[0]) and chars_per_token(m[0], ranks) < limit:
+        if _has_random_piece(m[0], ranks, limit):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
