@@ -209,6 +209,21 @@ def _candidates(classes: DataFrame, percent: int, trees: int, node_limit: int) -
     return out
 
 
+def _placed(alike: DataFrame, class_words: int) -> DataFrame:
+    """The parts in which the sets of each class (root, set_id, n_shingles) are compared, and the bin of each part.
+
+    A class of several blocks has a part for each pair of them, so its sets are copied once per block; the number of
+    bins grows with the copies.
+    """
+    blocks = alike.groupBy("root").agg(F.sum("n_shingles").alias("size")).withColumn("blocks", F.ceil(F.col("size") / class_words))
+    copied = blocks.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0
+    return alike.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
+        "set_id", F.explode(F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+            lambda other: F.xxhash64("root", F.least("own", other), F.greatest("own", other)))).alias("part")).withColumn(
+        "bin", F.pmod("part", F.lit(32 + copied // class_words)))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = SIMILARITY, trees: int = TREES, node_limit: int = NODE_LIMIT,
                     class_words: int = CLASS_WORDS) -> DataFrame:
@@ -243,14 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shingles = texts.mapInArrow(_needed_sets(wanted), "set_id long, shingles binary")
     shingles = shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
-    blocks = alike.groupBy("root").agg(F.ceil(F.sum("n_shingles") / class_words).alias("blocks"))
-    placed = alike.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
-        "set_id", F.explode(F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-            lambda other: F.xxhash64("root", F.least("own", other), F.greatest("own", other)))).alias("part"))
-    total = alike.agg(F.sum("n_shingles")).first()[0] or 0
-    bins = 32 + total // class_words
-    links = placed.join(shingles, "set_id").groupBy(F.pmod("part", F.lit(bins)).alias("bin")).applyInArrow(
+    links = _placed(alike, class_words).join(shingles, "set_id").groupBy("bin").applyInArrow(
         _confirm(percent), "a long, b long")
 
     linked = components(links)
