@@ -34,11 +34,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+(?![A-Za-z0-9+/_=-])")
 CHARS_PER_TOKEN = 1.8
 PIECE_CHARS = 512     # longer strings are tested in pieces that overlap by half
-#: Digests (MD5, SHA-1, SHA-2), UUIDs, plain numbers such as card, phone and serial numbers, and
-#: words: compounds of some languages pack as badly as random letters.
+#: For letters of one case, taken as lower-case ones: long compound words of a dozen languages have 1.78 or more,
+#: most random letters less than this.
+LETTERS_PER_TOKEN = 1.75
+LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Digests (MD5, SHA-1, SHA-2), UUIDs and plain numbers such as card, phone and serial numbers.
 IDENTIFIER = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_/+=-]+|[A-Z]?[a-z]+|[A-Z]+")
+    r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_/+=-]+")
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -61,6 +64,8 @@ def chars_per_token(text: str, ranks: bytes) -> float:
 
 
 def _is_random(text: str, ranks: bytes, limit: float) -> bool:
+    if LETTERS.fullmatch(text):
+        text, limit = text.lower(), min(limit, LETTERS_PER_TOKEN)
     return not IDENTIFIER.fullmatch(text) and chars_per_token(text, ranks) < limit
 
 
