@@ -26,6 +26,7 @@ from millrace.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 85          # percent of the union that two sets share at least
+DROP_SIMILARITY = 80     # the same, for copies that are dropped
 SIGNATURE = 64           # minwise tokens per set
 TREES = 10
 NODE_LIMIT = 4_000       # sets compared exhaustively in one node
@@ -272,12 +273,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         component.eqNullSafe(F.col("id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = DROP_SIMILARITY) -> DataFrame:
     """The rows of ``docs`` (with doc_id and text) less all but one document of each component.
 
     All columns stay. Of rows that repeat both doc_id and text, one stays.
     """
-    verdicts = near_duplicates(docs).groupBy(F.col("doc_id").alias("of")).agg(
+    verdicts = near_duplicates(docs, percent=percent).groupBy(F.col("doc_id").alias("of")).agg(
         F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
     rows = docs.select(F.struct("*").alias("row")).join(
         verdicts.filter("not kept or repeated"), F.col("row.doc_id").eqNullSafe(F.col("of")), "left").filter(
