@@ -2,7 +2,8 @@
 
 Runs of three words are hashed. Of every few neighbouring runs of a template the one with the
 smallest hash goes into an inverted index, so whatever shares five words in a row with a template
-meets one of its entries. Where a document meets entries, the template is aligned with the words there
+meets one of its entries. Short templates have all their runs in the index, the shortest those of two words, as
+a changed word leaves them no longer ones. Where a document meets entries, the template is aligned with the words there
 in a narrow band, which tolerates changed, missing and added words.
 """
 
@@ -22,6 +23,8 @@ from millrace.llm.words import ALPHANUMERIC, Words, pieces, runs, words_of
 
 RUN_WORDS = 3
 WINDOW_RUNS = 3
+PAIRED_WORDS = 10   # most words of a template whose runs of two are indexed
+SHORT_WORDS = 40    # most words of a template whose runs are all indexed
 BAND = 8            # words by which an alignment may drift
 COVERAGE = 0.8      # share of a template's words that must be matched in order
 GAP = 0.4           # cost of a word left out or put in
@@ -29,10 +32,11 @@ GAP = 0.4           # cost of a word left out or put in
 
 @dataclass
 class TemplateIndex:
-    """The words of each template, and its fingerprints sorted by hash."""
+    """The words of each template, those of its licence's name, and its fingerprints sorted by hash."""
 
     names: list[str]
     words: list[np.ndarray]
+    naming: list[np.ndarray]
     keys: np.ndarray
     template: np.ndarray
     position: np.ndarray
@@ -51,14 +55,16 @@ def index_templates(templates: list[tuple[str, str]]) -> TemplateIndex:
     parsed = [(name, words) for name, words in parsed if len(words.hashes)]
     keys, template, position = [], [], []
     for i, (_, words) in enumerate(parsed):
-        hashes, at = runs(words, RUN_WORDS)
-        chosen = winnow(hashes)
+        size = len(words.hashes)
+        hashes, at = runs(words, RUN_WORDS - (size <= PAIRED_WORDS))
+        chosen = winnow(hashes, 1 if size <= SHORT_WORDS else WINDOW_RUNS)
         keys.append(hashes[chosen])
         position.append(at[chosen])
         template.append(np.full(len(chosen), i))
     keys, template, position = (np.concatenate(x or [np.zeros(0, np.uint64)]) for x in (keys, template, position))
     order = np.argsort(keys, kind="stable")
-    return TemplateIndex([n for n, _ in parsed], [w.hashes for _, w in parsed],
+    naming = [np.intersect1d(words_of(pa.array([n]), ALPHANUMERIC).hashes, w.hashes) for n, w in parsed]
+    return TemplateIndex([n for n, _ in parsed], [w.hashes for _, w in parsed], naming,
                          keys[order], template[order].astype(np.int64), position[order].astype(np.int64))
 
 
@@ -96,7 +102,7 @@ def align(template: np.ndarray, text: np.ndarray, start: int, band: int = BAND)
 
 def _candidates(words: Words, index: TemplateIndex) -> list[tuple[int, int, int]]:
     """Distinct (text, template, where the template would begin), nearby beginnings merged."""
-    hashes, at = runs(words, RUN_WORDS)
+    hashes, at = map(np.concatenate, zip(runs(words, RUN_WORDS - 1), runs(words, RUN_WORDS)))
     lo, hi = np.searchsorted(index.keys, hashes), np.searchsorted(index.keys, hashes, "right")
     met = np.flatnonzero(hi > lo)
     entry = np.concatenate([np.arange(lo[m], hi[m]) for m in met] or [met])
@@ -104,7 +110,11 @@ def _candidates(words: Words, index: TemplateIndex) -> list[tuple[int, int, int]
     rows = np.searchsorted(words.first, at, "right") - 1
     begins = at - words.first[rows] - index.position[entry]
     spots = sorted(set(zip(rows.tolist(), index.template[entry].tolist(), begins.tolist())))
-    return [s for before, s in zip([(-1, -1, 0), *spots], spots) if s[:2] != before[:2] or s[2] - before[2] > BAND // 2]
+    kept: list[tuple[int, int, int]] = []
+    for spot in spots:
+        if not kept or spot[:2] != kept[-1][:2] or spot[2] - kept[-1][2] > BAND // 2:
+            kept.append(spot)
+    return kept
 
 
 def find_licenses(texts: pa.Array, index: TemplateIndex, coverage: float = COVERAGE) -> list[list[dict]]:
@@ -113,9 +123,13 @@ def find_licenses(texts: pa.Array, index: TemplateIndex, coverage: float = COVER
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     for row, template, start in _candidates(words, index):
         first, last = words.first[row], words.first[row + 1]
-        matched = align(index.words[template], words.hashes[first:last], start)
-        share = len(matched) / len(index.words[template])
-        if share >= coverage:
+        wording, text = index.words[template], words.hashes[first:last]
+        near = text[max(0, start - BAND):max(0, start + len(wording) + BAND)]
+        if np.isin(wording, near).mean() < coverage or not np.isin(index.naming[template], near).all():
+            continue
+        matched = align(wording, text, start)
+        share = len(matched) / len(wording)
+        if matched and share >= coverage and np.isin(index.naming[template], text[matched]).all():
             begin = words.offsets[row]
             spots = words.starts[first + matched[0]] - begin, words.ends[first + matched[-1]] - begin
             raw = words.data[begin:begin + spots[1]]
@@ -155,7 +169,9 @@ def license_statements(docs: DataFrame, templates: list[tuple[str, str]] = LICEN
 
     Returns one row per row of ``docs``: the id column and statements, an array of (license, coverage,
     matched, start, end) in order of place. Coverage is the share of the template's words matched in
-    order; start and end count characters of the text. Where statements overlap, the one with most matched words stays.
+    order; words of the licence's name that the template holds, such as MIT or a version, must be among
+    them. Start and end count characters of the text. Where statements overlap, the one with most matched
+    words stays.
     Null and empty texts have none. ``templates`` (name, wording) go to every task.
     """
     index = docs.sparkSession.sparkContext.broadcast(index_templates(templates))
