@@ -1,7 +1,7 @@
 """Chat records of many layouts as one marked-up text with a loss mask.
 
-The nested field paths of a record are its schema; a hash of them selects a declarative mapping from
-that layout to turns of a role and a text. The template marks turns with control strings. Where a text
+The nested field paths of a record are its schema; a hash of those that some layout names selects a
+declarative mapping from that layout to turns of a role and a text, so further fields do not matter. The template marks turns with control strings. Where a text
 holds a control string of this or another common template, a backslash breaks it, and
 backslashes are doubled, so the turns can be read back exactly.
 """
@@ -80,16 +80,18 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
 
 def canonical_turns(record: object, layouts: dict[str, Layout]) -> tuple[str | None, list[tuple[str, str]]]:
     """The layout's name and the turns; no name and no turns for a layout that is not known."""
-    layout = layouts.get(fingerprint(field_paths(record)))
-    if layout is None:
+    named = {path for layout in layouts.values() for path in layout.paths}
+    layout = layouts.get(fingerprint(field_paths(record) & named))
+    if layout is None or layout.turns and not all(isinstance(t, dict) for t in record[layout.turns]):
         return None, []
     if not layout.turns:
         turns = [(role, [record[n] for n in names]) for role, names in layout.fields]
         return layout.name, [(role, "\n\n".join(_text(p) for p in parts if p or len(parts) == 1)) for role, parts in turns]
     items = record[layout.turns]
     if layout.order:
-        items = sorted(items, key=lambda t: (t[layout.order] is None, t[layout.order] or 0))
-    return layout.name, [(layout.roles.get(_text(t[layout.role]), _text(t[layout.role])), _text(t[layout.text])) for t in items]
+        items = sorted(items, key=lambda t: (t.get(layout.order) is None, t.get(layout.order) or 0))
+    turns = [(_text(t.get(layout.role)), _text(t.get(layout.text))) for t in items]
+    return layout.name, [(layout.roles.get(role, role), text) for role, text in turns]
 
 
 def _text(value: object) -> str:

@@ -35,6 +35,17 @@ def test_layouts_become_turns(spark):
     assert all(turns[i] == [] for i in range(4, 8)) and sum(r["layout"] is None for r in rows) == 4
 
 
+def test_further_fields_do_not_hide_a_layout():
+    layouts = {chat.fingerprint(layout.paths): layout for layout in chat.LAYOUTS}
+    turns = [("user", "a"), ("assistant", "b")]
+    speakers = [{"from": "human", "value": "a", "weight": 1}, {"from": "gpt", "value": "b"}]
+    assert chat.canonical_turns({"id": 7, "conversations": speakers}, layouts) == ("speakers", turns)
+    assert chat.canonical_turns({"prompt": "a", "completion": "b", "meta": {"tags": ["x"]}}, layouts)[1] == turns
+    calls = [{"role": "user", "content": "a"}, {"role": "assistant", "calls": [{"name": "f"}]}]
+    assert chat.canonical_turns({"messages": calls}, layouts)[1] == [("user", "a"), ("assistant", "")]
+    assert chat.canonical_turns({"messages": [*calls, "text"]}, layouts) == (None, [])
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [v.tolist() for v in draw.normal(size=(8, 6))[draw.integers(0, 8, 900)] + draw.normal(0, 0.3, (900, 6))]
