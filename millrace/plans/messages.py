@@ -259,11 +259,13 @@ SELECT t.kafka_partition, t.kafka_offset, t.transaction_id, t.user_id, t.amount,
 FROM t LEFT JOIN card_holders h ON h.user_id = t.user_id
 WHERE COALESCE(t.amount > 1000, false) OR COALESCE(hour(t."timestamp") IN (23, 0, 1, 2, 3, 4), false)"""
 
-LEDGER_SQL = f"""WITH RECURSIVE p AS ({PARSE_ACCOUNT_OPS_SQL}),
-d AS (SELECT DISTINCT ON (account, seq) account, seq, "time", kind, value FROM p
+_FIRST_COPIES = f"""p AS ({PARSE_ACCOUNT_OPS_SQL}),
+d AS (SELECT DISTINCT ON (account, seq) * FROM p
       WHERE account IS NOT NULL AND seq IS NOT NULL AND "time" IS NOT NULL
-      ORDER BY account, seq, arrival_time, kafka_partition, kafka_offset),
-o AS (SELECT *, row_number() OVER (PARTITION BY account ORDER BY "time", seq) AS rn FROM d),
+      ORDER BY account, seq, arrival_time, kafka_partition, kafka_offset)"""
+
+# Balances of the operations in d, one after another.
+_BALANCES = """o AS (SELECT *, row_number() OVER (PARTITION BY account ORDER BY "time", seq) AS rn FROM d),
 s AS (SELECT *, CASE WHEN value IS NULL THEN false WHEN kind = 'open' THEN rn = 1 AND value >= 0
         WHEN kind = 'deposit' THEN value > 0 WHEN kind = 'withdraw' THEN value > 0 AND value < 0 ELSE false END AS ok
       FROM o WHERE rn = 1),
@@ -276,9 +278,26 @@ l(account, rn, seq, "time", kind, value, accepted, bal) AS (
          CAST(CASE WHEN NOT x.ok THEN l.bal WHEN o.kind = 'deposit' THEN l.bal + o.value ELSE l.bal - o.value END AS DECIMAL(18,2))
   FROM l JOIN o ON o.account = l.account AND o.rn = l.rn + 1,
   LATERAL (SELECT CASE WHEN o.value IS NULL THEN false WHEN o.kind = 'deposit' THEN o.value > 0
-                  WHEN o.kind = 'withdraw' THEN o.value > 0 AND o.value < l.bal ELSE false END AS ok) x)
+                  WHEN o.kind = 'withdraw' THEN o.value > 0 AND o.value < l.bal ELSE false END AS ok) x)"""
+
+LEDGER_SQL = f"""WITH RECURSIVE {_FIRST_COPIES},
+{_BALANCES}
 SELECT account, seq, "time", kind, value, accepted, bal AS balance_after FROM l"""
 
+LEDGER_ORDERED_SQL = f"""WITH RECURSIVE {_FIRST_COPIES.replace("d AS", "every AS")},
+marked AS (SELECT *, COALESCE("time" < max("time") OVER (PARTITION BY account ORDER BY arrival_time, kafka_partition, kafka_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 24 HOURS, false) AS late FROM every),
+d AS (SELECT * FROM marked WHERE NOT late),
+{_BALANCES}
+SELECT account, seq, accepted, false AS late, bal AS balance_after FROM l
+UNION ALL SELECT account, seq, false, true, NULL FROM marked WHERE late"""
+
+ACTIVITY_SESSIONS_SQL = f"""WITH a AS (SELECT user_id, "timestamp" AS t FROM ({PARSE_ACTIVITY_SQL})
+           WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+b AS (SELECT *, COALESCE(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) >= INTERVAL 6 HOURS, true) AS first FROM a),
+c AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, COUNT(*) AS message_count FROM c GROUP BY user_id, session"""
+
 LEDGER_STATEMENT_SQL = f"""WITH e AS ({LEDGER_SQL})
 SELECT account, CAST(row_number() OVER (PARTITION BY account ORDER BY CASE WHEN kind = 'deposit' THEN 0 ELSE 1 END,
          "time", seq) AS INTEGER) AS line,

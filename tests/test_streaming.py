@@ -1,11 +1,14 @@
 """Streaming jobs replayed from landed messages: final results equal the batch jobs,
 and a restart from the checkpoint neither loses nor repeats input."""
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from millrace.plans import messages
 from millrace.sources.landing import read_table
-from millrace.streaming import jobs
+from millrace.streaming import jobs, ordered_ledger, sessions
 from millrace.streaming.sources import arrival_slices, folder_messages
 
 
@@ -97,3 +100,51 @@ def test_live_ledger_applies_the_earliest_copy(spark, scratch):
     _run(jobs.run_ledger(folder_messages(spark, f"{scratch}/replay"), f"{scratch}/ck", f"{scratch}/out"))
     got = {r["seq"]: (r["accepted"], r["late"], str(r["balance_after"])) for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {1: (True, False, "10.00"), 2: (True, False, "6.00"), 3: (True, False, "11.00")}
+
+
+def _land(spark, folder, topic, messages):
+    """Made-up messages as (minutes of arrival, payload), landed in one more file."""
+    from millrace.sources.landing import LANDING_SCHEMAS
+    rows = [(topic, 0, minute, dt.datetime(2024, 1, 9) + dt.timedelta(minutes=minute), None, json.dumps(payload))
+            for minute, payload in messages]
+    spark.createDataFrame(rows, LANDING_SCHEMAS["broker_messages"]).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _op(seq, hour, kind, value):
+    return {"account": "A", "seq": seq, "time": (dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)).isoformat(),
+            "kind": kind, "value": value}
+
+
+def test_ordered_ledger_waits_for_delayed_operations(spark, scratch):
+    def run():
+        _run(ordered_ledger.run_ordered_ledger(folder_messages(spark, f"{scratch}/in"), f"{scratch}/ck", f"{scratch}/out"))
+        applied = spark.read.schema(ordered_ledger.RESULT_SCHEMA).parquet(f"{scratch}/out")
+        rows = applied.union(ordered_ledger.settled(spark, f"{scratch}/ck")).collect()
+        assert len(rows) == len({r["seq"] for r in rows})
+        return applied.count(), {r["seq"]: (r["accepted"], r["late"], r["balance_after"] and float(r["balance_after"])) for r in rows}
+
+    # The opening arrives after a withdrawal that it pays for.
+    _land(spark, f"{scratch}/in", "account_ops", [(1, _op(2, 5, "withdraw", 4)), (2, _op(1, 0, "open", 10))])
+    assert run() == (0, {1: (True, False, 10.0), 2: (True, False, 6.0)})
+    # Settling did not apply anything for good: an operation from in between still comes in order.
+    _land(spark, f"{scratch}/in", "account_ops", [(3, _op(3, 3, "withdraw", 7)), (4, _op(1, 0, "open", 10)), (5, _op(4, 28, "deposit", 1))])
+    count, rows = run()
+    assert count == 2   # only what can have nothing before it any more
+    assert rows == {1: (True, False, 10.0), 3: (True, False, 3.0), 2: (False, False, 3.0), 4: (True, False, 4.0)}
+    # More than a day behind the account's latest operation: reported, not applied. Exactly a day is in time.
+    _land(spark, f"{scratch}/in", "account_ops", [(6, _op(5, 3.9, "deposit", 100)), (7, _op(6, 4, "deposit", 2))])
+    assert run()[1] == {1: (True, False, 10.0), 3: (True, False, 3.0), 6: (True, False, 5.0), 2: (True, False, 1.0),
+                        4: (True, False, 2.0), 5: (False, True, None)}
+
+
+def test_a_late_message_joins_two_sessions(spark, scratch):
+    def run():
+        _run(sessions.run_sessions(folder_messages(spark, f"{scratch}/in"), f"{scratch}/ck", f"{scratch}/out"))
+        rows = sessions.current_sessions(spark, f"{scratch}/out").collect()
+        return sorted((r["session_start"].hour, r["session_end"].hour, r["message_count"]) for r in rows)
+
+    message = lambda hour: {"user_id": "u", "action": "click", "timestamp": f"2024-01-01T{hour:02}:00:00"}
+    _land(spark, f"{scratch}/in", "user_activity", [(1, message(10)), (2, message(0)), (3, message(16))])
+    assert run() == [(0, 0, 1), (10, 10, 1), (16, 16, 1)]   # six hours apart are two sessions
+    _land(spark, f"{scratch}/in", "user_activity", [(4, message(5))])
+    assert run() == [(0, 10, 3), (16, 16, 1)]
