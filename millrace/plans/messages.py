@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from millrace.operators.asof import latest_before
 from millrace.operators.ledger import ledger
 from millrace.operators.topk import counts_with_first_seen, top_k
 from millrace.session import ensure_checkpoint_dir, work_path
@@ -189,6 +190,26 @@ def ledger_job(spark, folder):
     return ledger(account_operations(parsed(_messages(spark, folder), "account_ops")))
 
 
+def login_before_purchase(activity: DataFrame) -> DataFrame:
+    """Each purchase with its user's latest login up to then and the whole seconds in between.
+
+    Users are compared as written; purchases without a login before them have NULLs. Redelivered messages
+    are rows of their own.
+    """
+    known = activity.filter("user_id IS NOT NULL AND timestamp IS NOT NULL")
+    purchases = known.filter("action = 'purchase'").select(
+        "kafka_partition", "kafka_offset", "user_id", F.col("timestamp").alias("purchase_time"))
+    logins = known.filter("action = 'login'").select("user_id", F.col("timestamp").alias("login_time"))
+    found = latest_before(purchases, logins, "user_id", "purchase_time", "login_time")
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    return found.select(*purchases.columns, "latest.login_time").withColumn(
+        "seconds_since_login", F.floor((micros("purchase_time") - micros("login_time")) / 1_000_000))
+
+
+def login_before_purchase_job(spark, folder):
+    return login_before_purchase(parsed(_messages(spark, folder), "user_activity"))
+
+
 def ledger_statement_job(spark, folder):
     return ledger_statement(ledger_job(spark, folder))
 
@@ -335,6 +356,13 @@ l(account, rn, seq, accepted, late, bal, lt, ls) AS (
                                 WHEN o.kind = 'withdraw' THEN o.value > 0 AND o.value < l.bal ELSE false END, false) AS ok) x)
 SELECT account, seq, accepted, late, bal AS balance_after FROM l"""
 
+LOGIN_BEFORE_PURCHASE_SQL = f"""WITH a AS ({PARSE_ACTIVITY_SQL})
+SELECT p.kafka_partition, p.kafka_offset, p.user_id, p."timestamp" AS purchase_time, l."timestamp" AS login_time,
+       CAST(floor(epoch_us(p."timestamp" - l."timestamp") / 1000000) AS BIGINT) AS seconds_since_login
+FROM (SELECT * FROM a WHERE action = 'purchase' AND user_id IS NOT NULL AND "timestamp" IS NOT NULL) p
+ASOF LEFT JOIN (SELECT DISTINCT user_id, "timestamp" FROM a WHERE action = 'login') l
+ON p."timestamp" >= l."timestamp" AND p.user_id = l.user_id"""
+
 REFRESH_CARD_HOLDERS_SQL = f"""WITH t AS ({PARSE_TRANSACTIONS_SQL}),
 seen AS (SELECT DISTINCT ON (user_id) user_id, location FROM t WHERE "timestamp" IS NOT NULL AND location <> ''
          ORDER BY user_id, "timestamp" DESC, arrival_time DESC, kafka_partition DESC, kafka_offset DESC),
