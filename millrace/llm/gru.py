@@ -13,15 +13,28 @@ from dataclasses import dataclass
 import numpy as np
 
 END, RARE = 0, 1      # numbers of the end of a document and of any word outside the vocabulary
+LANES, WINDOW, RATE = 256, 24, 0.03   # documents side by side and steps before each change of the weights, and its size
 
 
 @dataclass
 class Lanes:
-    """Word numbers by step and lane, longest lane first; document of each, -1 where a lane has ended."""
+    """Word numbers and documents step by step, longest lane first; ``first[t]:first[t + 1]`` are those of step t.
+
+    Lanes that have ended take no room, so one very long document costs no more than its words.
+    """
 
     words: np.ndarray
     document: np.ndarray
     begins: np.ndarray
+    first: np.ndarray
+
+    def window(self, at: int, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words, document starts and live cells of some steps by the lanes that are live in the first of them."""
+        cuts = self.first[at:at + steps + 1]
+        live = np.arange(cuts[1] - cuts[0]) < np.diff(cuts)[:, None]
+        words, begins = np.zeros(live.shape, np.int32), np.zeros(live.shape, bool)
+        words[live], begins[live] = self.words[cuts[0]:cuts[-1]], self.begins[cuts[0]:cuts[-1]]
+        return words, begins, live
 
 
 def pack(words: np.ndarray, first: np.ndarray, most: int) -> Lanes:
@@ -37,29 +50,44 @@ def pack(words: np.ndarray, first: np.ndarray, most: int) -> Lanes:
     lengths = np.array([filled for filled, _ in sorted(heap, key=lambda x: x[1])])
     rank = np.empty(len(lengths), np.int64)
     rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    step = np.arange(len(words)) - first[:-1][owner] + place[0][owner]
-    lane = rank[place[1][owner]]
-    shape = int(lengths.max()), len(lengths)
-    out = Lanes(np.zeros(shape, np.int32), np.full(shape, -1, np.int32), np.zeros(shape, bool))
-    out.words[step, lane], out.document[step, lane] = words, owner
-    out.begins[place[0][sizes > 0], rank[place[1][sizes > 0]]] = True
+    live = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
+    steps = np.concatenate(([0], np.cumsum(live)))
+    out = Lanes(np.zeros(len(words), np.int32), np.zeros(len(words), np.int32), np.zeros(len(words), bool), steps)
+    for d in np.flatnonzero(sizes).tolist():
+        cells = steps[place[0, d]:place[0, d] + sizes[d]] + rank[place[1, d]]
+        out.words[cells], out.document[cells], out.begins[cells[0]] = words[first[d]:first[d + 1]], d, True
     return out
 
 
+def cut(first: np.ndarray, longest: int) -> np.ndarray:
+    """Where documents begin if those of more than ``longest`` words go on as further documents."""
+    parts = -(-np.diff(first) // longest)
+    turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(np.repeat(first[:-1], parts) + turn * longest, first[-1])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+def _softmax(x: np.ndarray, own: np.ndarray, error: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of one column of each row and, if asked, how far all are from giving it certainty."""
+    rows = np.arange(len(x))
     x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    mine = x[rows, own]
+    np.exp(x, out=x)
+    total = x.sum(1)
+    if not error:
+        return mine - np.log(total), None
+    x /= total[:, None]
+    x[rows, own] -= 1
+    return mine - np.log(total), x
 
 
 class GatedModel:
     """Gates get a row of ``given`` for the word before and ``carried`` times the state."""
 
-    def __init__(self, weights: np.ndarray, hidden: int = 32, seed: int = 5):
+    def __init__(self, weights: np.ndarray, hidden: int = 12, seed: int = 5):
         """``weights`` are the smoothed counts of all words in order; the untrained model gives each
         word its share of them."""
         draw, n = np.random.default_rng(seed), len(weights)
@@ -96,13 +124,9 @@ class GatedModel:
     def _outputs(self, states: np.ndarray, words: np.ndarray, grads: dict | None = None):
         """Natural log probabilities of ``words``; with ``grads``, adds to them and returns the states' too."""
         p, kind, inside = self.params, words // self.size, words % self.size
-        logs = _log_softmax(states @ p["class"] + p["class_bias"])
-        rows = np.arange(len(words))
-        out = logs[rows, kind]
+        out, error = _softmax(states @ p["class"] + p["class_bias"], kind, grads is not None)
         back = None
         if grads is not None:
-            error = np.exp(logs)
-            error[rows, kind] -= 1
             grads["class"] += states.T @ error
             grads["class_bias"] += error.sum(0)
             back = error @ p["class"].T
@@ -111,12 +135,9 @@ class GatedModel:
         for c in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[c]:cuts[c + 1]]
             here = states[at]
-            logs = _log_softmax(here @ p["word"][c] + p["word_bias"][c])
-            own = np.arange(len(at)), inside[at]
-            out[at] += logs[own]
+            logs, error = _softmax(here @ p["word"][c] + p["word_bias"][c], inside[at], grads is not None)
+            out[at] += logs
             if grads is not None:
-                error = np.exp(logs)
-                error[own] -= 1
                 grads["word"][c] += here.T @ error
                 grads["word_bias"][c] += error.sum(0)
                 back[at] += error @ p["word"][c].T
@@ -128,23 +149,18 @@ class GatedModel:
         if not len(words):
             return total
         packed = pack(words, first, lanes)
-        active = (packed.document >= 0).sum(1)
-        state = np.zeros((packed.words.shape[1], self.hidden), np.float32)
-        before = np.full(packed.words.shape[1], END)
-        for at in range(0, len(active), window):
-            states, targets, owners = [], [], []
-            for t in range(at, min(at + window, len(active))):
-                n = active[t]
-                state, before = state[:n], before[:n]
-                state[packed.begins[t, :n]] = 0
-                state = self._step(before, state)[0]
-                before = packed.words[t, :n]
+        n = int(packed.first[1])
+        state, before = np.zeros((n, self.hidden), np.float32), np.full(n, END)
+        for at in range(0, len(packed.first) - 1, window):
+            cuts, states = packed.first[at:at + window + 1], []
+            for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                past = state[:stop - start] * ~packed.begins[start:stop, None]
+                state = self._step(before[:stop - start], past)[0]
+                before = packed.words[start:stop]
                 states.append(state)
-                targets.append(before)
-                owners.append(packed.document[t, :n])
-                state = state.copy() if packed.begins[t + 1:t + 2, :n].any() else state
-            logs, _ = self._outputs(np.concatenate(states), np.concatenate(targets))
-            total += np.bincount(np.concatenate(owners), logs, len(total))
+            part = slice(int(cuts[0]), int(cuts[-1]))
+            logs, _ = self._outputs(np.concatenate(states), packed.words[part])
+            total += np.bincount(packed.document[part], logs, len(total))
         return total
 
     def gradients(self, words: np.ndarray, before: np.ndarray, keep: np.ndarray, state: np.ndarray, live: np.ndarray):
@@ -154,49 +170,62 @@ class GatedModel:
         """
         h, p = self.hidden, self.params
         grads = {k: np.zeros_like(v) for k, v in p.items()}
-        tape, states = [], []
+        tape = []
         for t in range(len(words)):
             past = state * keep[t][:, None]
             state, *gates = self._step(before[t], past)
-            tape.append((past, *gates))
-            states.append(state)
-        logs, back = self._outputs(np.concatenate(states)[live.ravel()], words[live], grads)
-        pulls = np.zeros((live.size, h), np.float32)
-        pulls[live.ravel()] = back
-        pulls = pulls.reshape(*words.shape, h)
+            tape.append((state, past, *gates))
+        states, past, reset, stay, new, carried = map(np.stack, zip(*tape))
+        logs, back = self._outputs(states[live], words[live], grads)
+        pulls = np.zeros(states.shape, back.dtype)
+        pulls[live] = back
+        # What the pull on a state is worth for each gate, for all steps at once.
+        to_new = (1 - stay) * (1 - new ** 2)
+        to_stay = (past - new) * stay * (1 - stay)
+        to_reset = to_new * carried * reset * (1 - reset)
+        inner = np.empty((*words.shape, 3 * h), back.dtype)
         pull = np.zeros_like(state)
         for t in reversed(range(len(words))):
-            past, reset, stay, new, carried = tape[t]
             pull = pull + pulls[t]
-            d_new = pull * (1 - stay) * (1 - new ** 2)
-            d_stay = pull * (past - new) * stay * (1 - stay)
-            d_reset = d_new * carried * reset * (1 - reset)
-            inner = np.concatenate([d_reset, d_stay, d_new * reset], 1)
-            grads["carried"] += past.T @ inner
-            np.add.at(grads["given"], before[t], np.concatenate([d_reset, d_stay, d_new], 1))
-            pull = (pull * stay + inner @ p["carried"].T) * keep[t][:, None]
+            inner[t, :, :h], inner[t, :, h:2 * h] = pull * to_reset[t], pull * to_stay[t]
+            pulls[t] = pull * to_new[t]
+            inner[t, :, 2 * h:] = pulls[t] * reset[t]
+            pull = (pull * stay[t] + inner[t] @ p["carried"].T) * keep[t][:, None]
+        grads["carried"] += past.reshape(-1, h).T @ inner.reshape(-1, 3 * h)
+        inputs = np.concatenate([inner[:, :, :2 * h], pulls], 2)
+        order = np.argsort(before.ravel(), kind="stable")
+        met, begin = np.unique(before.ravel()[order], return_index=True)
+        grads["given"][met] = np.add.reduceat(inputs.reshape(-1, 3 * h)[order], begin)
         return -logs.sum(), grads, state
 
-    def train(self, words: np.ndarray, first: np.ndarray, lanes: int = 32, window: int = 24, rate: float = 1e-2) -> None:
-        """One pass of truncated backpropagation over the documents, with Adam steps."""
+    def train(self, words: np.ndarray, first: np.ndarray, lanes: int = LANES, window: int = WINDOW, rate: float = RATE) -> None:
+        """One pass of truncated backpropagation over the documents, with Adam steps.
+
+        A document longer than the mean lane is cut, so that all lanes end at about the same time.
+        """
         if not len(words):
             return
-        packed = pack(words, first, lanes)
-        live = packed.document >= 0
-        before = np.vstack([np.full((1, live.shape[1]), END, np.int32), packed.words[:-1]])
-        keep = (~packed.begins).astype(np.float32)
-        state = np.zeros((live.shape[1], self.hidden), np.float32)
+        packed = pack(words, cut(first, max(window, -(-len(words) // lanes))), lanes)
+        n = int(packed.first[1])
+        state, last = np.zeros((n, self.hidden), np.float32), np.full(n, END, np.int32)
         mean, square = ({k: np.zeros_like(v) for k, v in self.params.items()} for _ in range(2))
-        for turn, at in enumerate(range(0, len(live), window), 1):
-            part = slice(at, at + window)
-            n = int(live[at].sum())
-            _, grads, state = self.gradients(packed.words[part, :n], before[part, :n], keep[part, :n], state[:n], live[part, :n])
-            size = max(1, live[part].sum())
-            norm = np.sqrt(sum(float((g ** 2).sum()) for g in grads.values())) / size
+        for turn, at in enumerate(range(0, len(packed.first) - 1, window), 1):
+            now, begins, live = packed.window(at, window)
+            before = np.vstack([last[:now.shape[1]], now[:-1]])
+            _, grads, state = self.gradients(now, before, (~begins).astype(np.float32), state[:now.shape[1]], live)
+            last, size = now[-1], live.sum()
+            norm = np.sqrt(sum(float(np.vdot(g, g)) for g in grads.values())) / size
             # A window with few lanes left tells little, so it moves the model less.
             step = rate * min(1.0, size / (lanes * window)) * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn)
             for k, g in grads.items():
                 g *= min(1.0, 1 / max(norm, 1e-9)) / size
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g ** 2 - square[k])
-                self.params[k] -= step * mean[k] / (np.sqrt(square[k]) + 1e-6)
+                mean[k] *= 0.9
+                mean[k] += 0.1 * g
+                np.multiply(g, g, out=g)
+                square[k] *= 0.99
+                square[k] += 0.01 * g
+                np.sqrt(square[k], out=g)
+                g += 1e-6
+                np.divide(mean[k], g, out=g)
+                g *= step
+                self.params[k] -= g

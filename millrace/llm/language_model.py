@@ -20,13 +20,14 @@ from millrace.llm.gru import END, RARE, GatedModel
 from millrace.llm.words import pieces, words_of
 from millrace.session import ensure_checkpoint_dir
 
-VOCABULARY = 2_000       # words that the network tells apart
+VOCABULARY = 4_000       # words that the network tells apart
 HEAD = 200_000           # most words whose counts are sent to every task; the others' are joined
 LEARNER_BYTES = 8 << 20  # text per learner and round
 ROUNDS = 2
 BATCH_BYTES = 12 << 20   # text that is scored side by side
 END_WORD = 1             # stands for the end of a document among word hashes
 CHUNK = 1 << 12          # weights in one row while they are averaged
+AVERAGED = 64            # learners whose weights one task averages first
 
 
 @dataclass
@@ -94,14 +95,21 @@ def _learn(model, head):
         weights = own.flat()
         own.load(start)       # the worker may serve another learner with the same object
         chunks = [weights[at:at + CHUNK].tolist() for at in range(0, len(weights), CHUNK)]
-        return pa.table({"chunk": pa.array(np.arange(len(chunks))), "weights": pa.array(chunks, pa.list_(pa.float32()))})
+        return pa.table({"learner": pa.array([table.column("learner")[0].as_py()] * len(chunks), pa.int64()),
+                         "chunk": pa.array(np.arange(len(chunks))), "weights": pa.array(chunks, pa.list_(pa.float32())),
+                         "learners": pa.array(np.ones(len(chunks), np.int64))})
     return learn
 
 
+LEARNT = "learner long, chunk long, weights array<float>, learners long"
+
+
 def _average(table: pa.Table) -> pa.Table:
-    chunk, rows = table.column("chunk")[:1], table.column("weights").combine_chunks()
-    mean = rows.flatten().to_numpy().reshape(len(rows), -1).mean(0)
-    return pa.table({"chunk": chunk, "weights": pa.array([mean.tolist()], pa.list_(pa.float32()))})
+    """The mean weights of one chunk, where each row stands for so many learners."""
+    rows, share = table.column("weights").combine_chunks(), table.column("learners").to_numpy()
+    mean = share @ rows.flatten().to_numpy().reshape(len(rows), -1) / share.sum()
+    return pa.table({"learner": table.column("learner")[:1], "chunk": table.column("chunk")[:1],
+                     "weights": pa.array([mean.tolist()], pa.list_(pa.float32())), "learners": pa.array([int(share.sum())])})
 
 
 def train_model(texts: DataFrame, head: Head, weights: np.ndarray, rounds: int = ROUNDS) -> GatedModel:
@@ -116,10 +124,14 @@ def train_model(texts: DataFrame, head: Head, weights: np.ndarray, rounds: int =
     learners = 1 + size // rounds // LEARNER_BYTES
     for turn in range(rounds):
         sent = context.broadcast(model)
-        learnt = dealt.filter(F.col("round") == turn).groupBy(
-            F.pmod(F.xxhash64("place"), F.lit(learners)).alias("learner")).applyInArrow(
-            _learn(sent, sent_head), "chunk long, weights array<float>")
-        rows = learnt.groupBy("chunk").applyInArrow(_average, "chunk long, weights array<float>").collect()
+        learnt = dealt.filter(F.col("round") == turn).withColumn(
+            "learner", F.pmod(F.xxhash64("place"), F.lit(learners))).groupBy("learner").applyInArrow(
+            _learn(sent, sent_head), LEARNT)
+        groups = -(-learners // AVERAGED)
+        while groups > 1:
+            learnt = learnt.groupBy("chunk", F.pmod("learner", F.lit(groups)).alias("group")).applyInArrow(_average, LEARNT)
+            groups = -(-groups // AVERAGED) if groups > AVERAGED else 1
+        rows = learnt.groupBy("chunk").applyInArrow(_average, LEARNT).collect()
         if rows:
             model = GatedModel(weights)
             model.load(np.concatenate([r["weights"] for r in sorted(rows, key=lambda r: r["chunk"])]))
