@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import split_listing
+from millrace.operators.baskets import LEAST, frequent_sets
 from millrace.operators.ids import assign_serial_ids, next_id_after
 from millrace.operators.quality import SHOP_RULES, TableRules, check_rows
 from millrace.session import ensure_checkpoint_dir, work_path
@@ -30,6 +31,17 @@ DATABASE_RULES = {
 }
 
 
+def frequent_baskets(lines: DataFrame, min_orders: int = LEAST) -> DataFrame:
+    """Sets of two or more products with the number of orders that hold them all, if that is ``min_orders`` or more."""
+    sets = frequent_sets(lines, "order_id", "product_id", min_orders)
+    return sets.select(F.array_join(F.col("items").cast("array<string>"), ",").alias("products"),
+                       F.size("items").alias("product_count"), F.col("baskets").alias("order_count"))
+
+
+def frequent_baskets_job(spark: SparkSession, folder: str) -> DataFrame:
+    return frequent_baskets(read_table(spark, folder, "order_details"))
+
+
 def category_ancestors(categories: DataFrame) -> DataFrame:
     """``category_id, ancestor_id``: each category with itself and every category above it.
 
@@ -203,3 +215,13 @@ UNION ALL SELECT 'shop_users', id, reason FROM u WHERE reason IS NOT NULL
 UNION ALL SELECT 'catalog_products', id, reason FROM p WHERE reason IS NOT NULL
 UNION ALL SELECT 'shop_orders', id, reason FROM o WHERE reason IS NOT NULL
 UNION ALL SELECT 'order_details', id, reason FROM d WHERE reason IS NOT NULL"""
+
+FREQUENT_BASKETS_SQL = """WITH RECURSIVE b AS (SELECT DISTINCT order_id, product_id FROM order_details
+           WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+often AS (SELECT product_id FROM b GROUP BY product_id HAVING COUNT(*) >= 10),
+f AS (SELECT b.* FROM b JOIN often USING (product_id)),
+s AS (SELECT order_id, product_id AS last, CAST(product_id AS VARCHAR) AS products, 1 AS product_count FROM f
+      UNION ALL SELECT s.order_id, f.product_id, products || ',' || f.product_id, product_count + 1
+      FROM s JOIN f ON f.order_id = s.order_id AND f.product_id > s.last)
+SELECT products, product_count, COUNT(*) AS order_count FROM s WHERE product_count > 1
+GROUP BY products, product_count HAVING COUNT(*) >= 10"""
