@@ -1,7 +1,8 @@
 """Chat records of many layouts as one marked-up text with a loss mask.
 
-The nested field paths of a record are its schema; a hash of those that some layout names selects a
-declarative mapping from that layout to turns of a role and a text, so further fields do not matter. The template marks turns with control strings. Where a text
+The nested field paths of a record are its schema; a hash of those that any layout names selects a
+declarative mapping to turns of a role and a text. It is the mapping with the most fields that are all there,
+whatever further fields a record has. The template marks turns with control strings. Where a text
 holds a control string of this or another common template, a backslash breaks it, and
 backslashes are doubled, so the turns can be read back exactly.
 """
@@ -61,6 +62,10 @@ LAYOUTS = (
     _pairs("question and answer", ("user", ("question",)), ("assistant", ("answer",))),
     _pairs("instruction", ("user", ("instruction",)), ("assistant", ("output",))),
     _pairs("instruction with input", ("user", ("instruction", "input")), ("assistant", ("output",))),
+    _pairs("instruction and response", ("user", ("instruction",)), ("assistant", ("response",))),
+    _pairs("instruction with context", ("user", ("instruction", "context")), ("assistant", ("response",))),
+    _pairs("question and response", ("user", ("question",)), ("assistant", ("response",))),
+    _pairs("question with system", ("system", ("system_prompt",)), ("user", ("question",)), ("assistant", ("response",))),
     _pairs("instruction with system", ("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",))),
 )
 
@@ -78,10 +83,22 @@ def fingerprint(paths: set[str] | tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-def canonical_turns(record: object, layouts: dict[str, Layout]) -> tuple[str | None, list[tuple[str, str]]]:
+def layout_of(record: object, layouts: dict[str, Layout | None]) -> Layout | None:
+    """The layout with the most fields of those whose fields ``record`` has all, the first of equals.
+
+    ``layouts`` holds the known ones by fingerprint; what is chosen for another set of fields is added to it.
+    """
+    known = [layout for layout in layouts.values() if layout]
+    paths = field_paths(record) & {path for layout in known for path in layout.paths}
+    mark = fingerprint(paths)
+    if mark not in layouts:
+        layouts[mark] = max((x for x in known if paths.issuperset(x.paths)), key=lambda x: len(x.paths), default=None)
+    return layouts[mark]
+
+
+def canonical_turns(record: object, layouts: dict[str, Layout | None]) -> tuple[str | None, list[tuple[str, str]]]:
     """The layout's name and the turns; no name and no turns for a layout that is not known."""
-    named = {path for layout in layouts.values() for path in layout.paths}
-    layout = layouts.get(fingerprint(field_paths(record) & named))
+    layout = layout_of(record, layouts)
     if layout is None or layout.turns and not all(isinstance(t, dict) for t in record[layout.turns]):
         return None, []
     if not layout.turns:

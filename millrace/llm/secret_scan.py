@@ -130,10 +130,11 @@ def _mask(ranks, limit: float, mark: str):
         for piece in pieces(batches, "text"):
             texts = piece.column("text").to_pylist()
             for i, text in enumerate(texts):
-                spans = find_secrets(text, ranks.value, limit) if text else []
+                spans = [(a, b) for a, kind, b in (find_secrets(text, ranks.value, limit) if text else ())
+                         if KINDS[kind] != "hex" or not IDENTIFIER.fullmatch(text, a, b)]
                 if spans:
                     out, at = [], 0
-                    for start, _, end in spans:
+                    for start, end in spans:
                         if start >= at:
                             out += [text[at:start], mark]
                         at = max(at, end)
@@ -146,7 +147,11 @@ def _mask(ranks, limit: float, mark: str):
 
 def mask_secrets(docs: DataFrame, vocabulary: bytes | None = None, limit: float = CHARS_PER_TOKEN,
                  mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in its text column replaced by ``mark``; all rows and columns stay."""
+    """``docs`` with every secret in its text column replaced by ``mark``; all rows and columns stay.
+
+    Hexadecimal strings that are digests, UUIDs or plain numbers stay unless something names them a secret.
+    Null and empty texts stay as they are.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary or read_vocabulary())
     return docs.mapInArrow(_mask(ranks, limit, mark), docs.schema)
 

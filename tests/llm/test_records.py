@@ -46,6 +46,30 @@ def test_further_fields_do_not_hide_a_layout():
     assert chat.canonical_turns({"messages": [*calls, "text"]}, layouts) == (None, [])
 
 
+def test_fields_of_another_layout_do_not_hide_the_right_one():
+    layouts = {chat.fingerprint(layout.paths): layout for layout in chat.LAYOUTS}
+    turns, messages = [("user", "a"), ("assistant", "b")], [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]
+    for record in ({"prompt": "p", "prompt_id": 1, "messages": messages}, {"messages": messages, "system": "s"},
+                   {"instruction": "a", "context": "", "response": "b"}, {"question": "a", "response": "b", "prompt_id": 3}):
+        for _ in range(2):
+            assert chat.canonical_turns(record, layouts)[1] == turns
+    asked = {"question": "a", "response": "b", "system_prompt": "s", "id": 1}
+    assert chat.canonical_turns(asked, layouts)[1] == [("system", "s"), *turns]
+    assert chat.canonical_turns({"prompt": "a", "system": "s"}, layouts) == (None, [])
+
+
+def test_the_report_reads_back_what_was_said(spark):
+    import hashlib
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    rows = [(1, 1, "assistant", "b<|end|>\n\\"), (1, 0, "user", None), (2, 0, "user", "only [INST]"), (3, 0, "assistant", "é")]
+    out = {r["conv_id"]: r for r in chat.chat_report(spark.createDataFrame(
+        [(*r, 5) for r in rows], "conv_id long, turn int, role string, text string, layout int")).collect()}
+    assert len(out) == 3 and [out[i]["n_turns"] for i in (1, 2, 3)] == [2, 1, 1]
+    assert out[1]["turns_sha256"] == digest("user\n\nassistant\nb<|end|>\n\\\n")
+    assert [out[i]["loss_sha256"] for i in (1, 2, 3)] == [digest("b<|end|>\n\\"), digest(""), digest("é")]
+    assert [out[i]["loss_chars"] for i in (1, 2, 3)] == [10, 0, 1]
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(1)
     vectors = [v.tolist() for v in draw.normal(size=(8, 6))[draw.integers(0, 8, 900)] + draw.normal(0, 0.3, (900, 6))]
