@@ -83,27 +83,34 @@ def _products_with_category(products: DataFrame, categories: DataFrame) -> DataF
             .drop("category_id"))
 
 
-def _with_purchases(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Customers with each of their purchases, and those without any.
+def _with_purchases(customers: DataFrame, lines: DataFrame, bought: DataFrame) -> DataFrame:
+    """Customers with each of their purchases, and those who are not in ``bought``.
 
     An inner join, so that adaptive execution can split a customer with very many purchases;
     a left join could not split its right side.
     """
-    without = customers.join(lines.select("user_id").distinct(), "user_id", "left_anti")
+    without = customers.join(bought.select("user_id").distinct(), "user_id", "left_anti")
     return customers.join(lines, "user_id").unionByName(without, allowMissingColumns=True)
 
 
+def _stored_purchases(t: dict[str, DataFrame]) -> DataFrame:
+    """Purchases, joined once and kept, as they are needed both by row and to tell who bought nothing."""
+    ensure_checkpoint_dir(t["shop_orders"].sparkSession)
+    return purchases(t["shop_orders"], t["order_details"]).checkpoint()
+
+
 def customer_flat(t: dict[str, DataFrame]) -> DataFrame:
     """Every customer × contact preference × purchase (with product, category and every
     matching product feedback), exact duplicates removed."""
-    enriched = (purchases(t["shop_orders"], t["order_details"])
+    bought = _stored_purchases(t)
+    enriched = (bought
                 .join(_products_with_category(t["catalog_products"], t["product_categories"]), "product_id", "left")
                 .join(product_feedback(t["customer_feedback"])
                       .select("order_detail_id", F.col("rating").alias("product_rating"),
                               F.col("comment").alias("review")), "order_detail_id", "left"))
     users = t["shop_users"].select("user_id", "first_name", "last_name", "email", "loyalty_status")
     contacts = t["customer_contacts"].select(F.col("customer_id").alias("user_id"), "contact_type")
-    flat = _with_purchases(users.join(contacts.distinct(), "user_id", "left"), enriched)
+    flat = _with_purchases(users.join(contacts.distinct(), "user_id", "left"), enriched, bought)
     return flat.select("user_id", "first_name", "last_name", "email", "loyalty_status", "contact_type",
                        "order_detail_id", "order_date", "product_id", "product_name", "category_name",
                        "price", "quantity", "product_rating", "review").dropDuplicates()
@@ -118,10 +125,11 @@ def customer_mart(t: dict[str, DataFrame]) -> DataFrame:
                     .join(contact_lists(t["customer_contacts"]).select(F.col("customer_id").alias("user_id"),
                                                                         "contacts"), "user_id", "left")
                     .join(latest_service_feedback(t["customer_feedback"]), "user_id", "left"))
-    enriched = (purchases(t["shop_orders"], t["order_details"])
+    bought = _stored_purchases(t)
+    enriched = (bought
                 .join(_products_with_category(t["catalog_products"], t["product_categories"]), "product_id", "left")
                 .join(first_product_feedback(t["customer_feedback"]), "order_detail_id", "left"))
-    mart = _with_purchases(per_customer, enriched)
+    mart = _with_purchases(per_customer, enriched, bought)
     return mart.select("user_id", "first_name", "last_name", "email", "loyalty_status", "discount", "contacts",
                        "order_detail_id", "order_date", "product_id", "product_name", "category_name", "price",
                        "quantity", "product_rating", "review", "service_rating", "service_comment")

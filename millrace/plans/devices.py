@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import ymd_date, ymd_spellings
-from millrace.session import ensure_checkpoint_dir, work_path
+from millrace.session import release, work_path
 from millrace.sources.landing import read_table
 
 # The declared sixteen-column schema of the export (add-on total is not part of it).
@@ -124,15 +125,17 @@ def price_spread(sales: DataFrame) -> DataFrame:
 MATERIALIZE_MODES = ["none", "cache", "memory_and_disk", "checkpoint"]
 
 
-def _materialize(df: DataFrame, mode: str) -> DataFrame:
-    if mode == "cache":
-        return df.persist(StorageLevel.MEMORY_ONLY)
-    if mode == "memory_and_disk":
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _materialize(df: DataFrame, mode: str) -> tuple[DataFrame, Callable[[], object]]:
+    """``df`` kept in one way, and what releases the copy."""
     if mode == "checkpoint":
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint()
-    return df
+        # A written copy cuts lineage as a checkpoint does, and its files can be deleted when it has served.
+        path = work_path(df.sparkSession, "kept_sales")
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path), lambda: release(df.sparkSession, path)
+    if mode == "none":
+        return df, lambda: None
+    kept = df.persist(StorageLevel.MEMORY_ONLY if mode == "cache" else StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.unpersist
 
 
 def price_spread_materialized(spark: SparkSession, sales: DataFrame, day: dt.date = SPREAD_DAY,
@@ -141,14 +144,14 @@ def price_spread_materialized(spark: SparkSession, sales: DataFrame, day: dt.dat
 
     For each mode the filtered input is materialised once (fill time measured on its
     own), the report is timed as the mean of ``runs`` runs after a warm-up, stored, and
-    the materialised copy is released (a checkpoint goes when Spark's cleaner may remove it).
+    the materialised copy is released.
     Timings are stored beside the reports, in ``<out_path>_timings``.  Returns both.
     """
     out_path = out_path or work_path(spark, "price_spread_modes")
     timings = []
     for mode in MATERIALIZE_MODES:
         t0 = time.perf_counter()
-        kept = _materialize(one_addon_sales(sales, day), mode)
+        kept, let_go = _materialize(one_addon_sales(sales, day), mode)
         kept.write.format("noop").mode("overwrite").save()
         fill = time.perf_counter() - t0
         report = price_spread(kept)
@@ -159,8 +162,7 @@ def price_spread_materialized(spark: SparkSession, sales: DataFrame, day: dt.dat
             report.write.format("noop").mode("overwrite").save()
             spent.append(time.perf_counter() - t0)
         report.withColumn("mode", F.lit(mode)).write.mode("append").parquet(out_path)
-        if mode in ("cache", "memory_and_disk"):
-            kept.unpersist()
+        let_go()
         timings.append({"mode": mode, "fill_sec": fill, "mean_sec": sum(spent) / len(spent)})
     spark.createDataFrame(timings, "mode string, fill_sec double, mean_sec double").write.parquet(f"{out_path}_timings")
     stored = spark.read.schema("grouping string, age int, gender string, unit_price_diff double, "

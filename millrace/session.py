@@ -66,3 +66,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique path under the shared folder for one job's output."""
     return f"{checkpoint_root(spark)}/millrace/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_path`` named in this run, once its rows are not needed any more."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop, True)

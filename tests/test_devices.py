@@ -104,3 +104,12 @@ def test_synthesizer_odd_columns(spark):
     assert abs((got["far"] == 9.0).mean() - 0.25) < 0.01 and (got["far"] == got["far"].round()).all()
     nothing = synthesize(table.limit(0), 3).collect()
     assert [tuple(r) for r in nothing] == [(None,) * 4] * 3
+
+
+def test_materialised_copies_are_released(spark, small_dir):
+    import glob
+
+    from millrace.session import checkpoint_root
+    devices.price_spread_materialized_job(spark, small_dir).collect()
+    root = checkpoint_root(spark).removeprefix("file:")
+    assert glob.glob(f"{root}/millrace/price_spread_modes-*") and not glob.glob(f"{root}/millrace/kept_sales-*")
