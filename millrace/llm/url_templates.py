@@ -1,7 +1,7 @@
 """URL verdicts from rules, and from path templates learnt per host.
 
-Rules allow or block a host with its subdomains, or a path on it. The pages they cover label the rest:
-per host, paths form a tree whose variable segments become wildcards. Branches of a node that are
+Rules allow or block a host with its subdomains, or a path on it. The pages they cover label the rest, and
+so do hosts named after goods that only spam sells. From these labels a verdict is learnt for the others: per host, paths form a tree whose variable segments become wildcards. Branches of a node that are
 blocked about as often as the others are merged into the wildcard as well. A template is rejected
 if the labelled pages it covers were nearly all blocked, smoothed by the host's and the overall share.
 All of it is DataFrame expressions over counts, so a host of any size is spread over tasks.
@@ -17,6 +17,9 @@ from millrace.session import ensure_checkpoint_dir
 #: (verdict, host and path prefix); a rule holds for all subdomains of its host.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
+#: Words of a host that count as a blocked label where no rule fits.
+SPAM_WORDS = ("bets", "casino", "pills", "porn", "viagra")
+
 DEPTH = 4             # segments that make a template; what lies deeper is one more, variable one
 VARIABLE = r"\d|%|^.{24,}$|^$"
 SUPPORT = 20          # labelled pages that a branch needs to stay on its own
@@ -46,11 +49,11 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return tried
 
 
-def _segments(path: Column) -> Column:
-    """The path's segments with the variable ones as *; all that lies below DEPTH is one **."""
+def _segments(path: Column, depth: int) -> Column:
+    """The path's segments with the variable ones as *; all that lies below ``depth`` is one **."""
     parts = F.split(F.regexp_replace(path, "^/|/$", ""), "/")
-    shown = F.transform(F.slice(parts, 1, DEPTH), lambda p: F.when(p.rlike(VARIABLE), F.lit("*")).otherwise(p))
-    return F.when(F.size(parts) > DEPTH, F.concat(shown, F.array(F.lit("**")))).otherwise(shown)
+    shown = F.transform(F.slice(parts, 1, depth), lambda p: F.when(p.rlike(VARIABLE), F.lit("*")).otherwise(p))
+    return F.when(F.size(parts) > depth, F.concat(shown, F.array(F.lit("**")))).otherwise(shown)
 
 
 def _grow(leaves: DataFrame, level: int) -> DataFrame:
@@ -70,23 +73,26 @@ def _grow(leaves: DataFrame, level: int) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+               url_col: str = "url", spam_words: tuple[str, ...] = SPAM_WORDS, depth: int = DEPTH) -> DataFrame:
     """A verdict for every URL.
 
     Returns one row per row of ``pages``: the id column, host, path, rule (the longest that fits, else
     null), verdict (allow or block), template and blocked_share (of its template, smoothed). Where no rule
-    fits, the verdict is the template's. A null URL or one without :// has an empty host and path, which no rule fits. Other
+    fits, the verdict is the template's: blocked if nearly all of its labelled pages are, by rules or because
+    ``spam_words`` stand in their host between dots and hyphens. A null URL or one without :// has an empty host and path, which no rule fits. Other
     columns, such as the page itself, are not read.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "segments", _segments(F.col("path")))
+        "segments", _segments(F.col("path"), depth))
+    spam = F.col("host").rlike(rf"(^|[.-])({'|'.join(spam_words)})([.-]|$)") if spam_words else F.lit(False)
+    label = F.coalesce("match.verdict", F.when(spam, F.lit("block")))
     leaves = parsed.groupBy("host", "segments").agg(
-        F.count("match").alias("labelled"), F.count_if(F.col("match.verdict") == "block").alias("blocked")).withColumn(
+        F.count(label).alias("labelled"), F.count_if(label == "block").alias("blocked")).withColumn(
         "template", F.lit("")).checkpoint()
-    for level in range(DEPTH + 1):
+    for level in range(depth + 1):
         leaves = _grow(leaves, level).checkpoint()
 
     total = leaves.agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b")).first()

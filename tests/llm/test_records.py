@@ -114,3 +114,16 @@ def test_url_verdicts(spark):
         assert (out[i]["host"], out[i]["path"], out[i]["rule"]) == (host, path, max(fits)[2] if fits else None)
         assert out[i]["verdict"] == max(fits)[1] if fits else out[i]["verdict"] in ("allow", "block")
     assert out[103]["rule"] is None and out[203]["verdict"] == "allow"
+
+
+def test_a_bad_branch_is_blocked_and_a_good_one_is_not(spark):
+    """Rules cover a part of each branch of a made-up host; the rest is judged like it."""
+    urls = [f"a://h.net/x/{branch}/{i}" for branch in ("bad", "good") for i in range(300)]
+    urls += [f"a://the-pills.net/{i}" for i in range(30)] + [f"a://thepills.net/{i}" for i in range(30)]
+    rules = (("block", "h.net/x/bad/1"), ("allow", "h.net/x/good/1"))
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for depth in (4, 2):
+        out = {urls[r["page_id"]]: r for r in url_templates.judge_urls(rows, rules, depth=depth).collect() if not r["rule"]}
+        assert {r["verdict"] for url, r in out.items() if "/bad/" in url or "the-pills" in url} == {"block"}
+        assert {r["verdict"] for url, r in out.items() if "/good/" in url or "thepills" in url} == {"allow"}
+    assert url_templates.judge_urls(rows.limit(0), rules).count() == 0
