@@ -7,7 +7,9 @@ path. Small nodes are compared exhaustively on signatures; large ones branch aga
 alike anywhere form a candidate class, and within a class links are confirmed on the full sets.
 
 Equal sets are merged first. Comparisons stop inside what is already connected: a group of copies
-costs about one comparison per member and never yields all its pairs.
+costs about one comparison per member and never yields all its pairs. A large class is confirmed in
+blocks that share a few typical sets, which link most of it; only what is still apart from its largest
+component then meets the whole class.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from millrace.llm.graph import components
 from millrace.llm.words import BASE, mix, pieces, runs, words_of
@@ -31,9 +34,11 @@ SIGNATURE = 64           # minwise tokens per set
 TREES = 10
 NODE_LIMIT = 4_000       # sets compared exhaustively in one node
 LEVELS = 5               # a node still larger below the last level is a candidate class as it is
-CLASS_WORDS = 1_000_000  # shingles of a class that one task confirms at once
+CLASS_WORDS = 200_000    # shingles of a class that are confirmed at once, in one block
+TYPICAL = 8              # sets of a large class, those with its commonest minwise tokens, that every block has
+RANDOM = 24              # further sets, about, that every block has
 SLACK = 4.0              # standard errors by which a signature may understate a similarity
-FILTER_BITS = 1 << 23    # size of the filter of sets whose shingles are needed again
+FILTER_LOG = (16, 28)    # least and largest binary logarithm of the bits in the filter of sets needed again
 
 _SEEDS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -79,7 +84,7 @@ def _needed_sets(wanted: np.ndarray):
         for piece in pieces(batches):
             shingles, offsets = shingle_sets(piece.column("text"))
             ids = _set_ids(shingles, offsets, np.diff(offsets) > 0)
-            slots = ids.view(np.uint64) % np.uint64(FILTER_BITS)
+            slots = ids.view(np.uint64) & np.uint64(8 * len(wanted) - 1)
             on = (wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
             _, first = np.unique(ids, return_index=True)
             rows = first[(on[first] == 1) & (np.diff(offsets)[first] > 0)]
@@ -128,17 +133,20 @@ def _alike_in_nodes(least_equal: int):
     return link
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None,
+              asking: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect the same sets as all pairs sharing ``percent`` of their union would.
 
-    Sets made of the class's commonest shingles go first, as most others link to them.
+    Sets with the same ``known`` label are connected already. If ``asking`` is given, only pairs with one of
+    the sets it marks count. Sets made of the class's commonest shingles go first, as most others link to them.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     distinct, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = np.add.reduceat(counts[place], starts) / sizes
-    label, links = np.arange(len(sets)), []
-    for p in np.argsort(-common, kind="stable"):
+    label = np.arange(len(sets)) if known is None else np.unique(known, return_inverse=True)[1]
+    order, links = np.argsort(-common, kind="stable"), []
+    for p in order if asking is None else order[asking[order]]:
         if (label == label[0]).all():
             break
         present = np.zeros(len(distinct), bool)
@@ -156,12 +164,14 @@ def _confirm(percent: int):
         order = table.column("part").combine_chunks().to_numpy()
         by = np.argsort(order, kind="stable")
         cuts = np.flatnonzero(np.diff(order[by], prepend=order[by[:1]] - 1, append=order[by[-1:]] + 1))
-        ids, shingles = table.column("set_id").to_numpy(), table.column("shingles")
+        ids, known, shingles = table.column("set_id").to_numpy(), table.column("label").to_numpy(), table.column("shingles")
+        asking = table.column("asks").to_numpy()
         a, b = [], []
         for lo, hi in zip(cuts[:-1], cuts[1:]):
             rows = by[lo:hi]
             if hi - lo > 1:
-                for p, q in link_sets([np.frombuffer(shingles[r].as_py(), np.uint64) for r in rows.tolist()], percent):
+                sets = [np.frombuffer(shingles[r].as_py(), np.uint64) for r in rows.tolist()]
+                for p, q in link_sets(sets, percent, known[rows], asking[rows]):
                     a.append(ids[rows[p]])
                     b.append(ids[rows[q]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -210,19 +220,86 @@ def _candidates(classes: DataFrame, percent: int, trees: int, node_limit: int) -
     return out
 
 
-def _placed(alike: DataFrame, class_words: int) -> DataFrame:
-    """The parts in which the sets of each class (root, set_id, n_shingles) are compared, and the bin of each part.
+def _in_blocks(alike: DataFrame, signatures: DataFrame, class_words: int) -> DataFrame:
+    """The block of every set (root, own, blocks), and whether all blocks of its class have it (shared).
 
-    A class of several blocks has a part for each pair of them, so its sets are copied once per block; the number of
-    bins grows with the copies.
+    Those are the sets whose signature agrees most with the commonest tokens of the class, and some random ones.
     """
-    blocks = alike.groupBy("root").agg(F.sum("n_shingles").alias("size")).withColumn("blocks", F.ceil(F.col("size") / class_words))
-    copied = blocks.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0
-    return alike.join(blocks, "root").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
-        "set_id", F.explode(F.transform(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-            lambda other: F.xxhash64("root", F.least("own", other), F.greatest("own", other)))).alias("part")).withColumn(
-        "bin", F.pmod("part", F.lit(32 + copied // class_words)))
+    sizes = alike.groupBy("root").agg(F.ceil(F.sum("n_shingles") / class_words).alias("blocks"), F.count("*").alias("sets"))
+    sized = alike.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    large = sized.filter("blocks > 1").select("root", "set_id").join(signatures, "set_id")
+    tokens = large.select("root", F.posexplode("signature").alias("at", "token")).groupBy("root", "at", "token").count()
+    usual = tokens.groupBy("root", "at").agg(F.max(F.struct("count", "token")).alias("top")).groupBy("root").agg(
+        F.sort_array(F.collect_list(F.struct("at", "top.token"))).alias("usual"))
+    agree = F.size(F.filter("usual", lambda u: F.get("signature", u["at"]) == u["token"]))
+    place = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("agree"), "set_id"))
+    typical = large.join(usual, "root").select("root", "set_id", agree.alias("agree")).withColumn("place", place).filter(
+        F.col("place") <= TYPICAL).select("set_id", F.lit(True).alias("typical"))
+    drawn = F.pmod(F.xxhash64("set_id", F.lit(1)), "sets") < RANDOM
+    return sized.join(typical, "set_id", "left").select(
+        "root", "set_id", "n_shingles", "own", "blocks", ((F.col("blocks") > 1) & (F.col("typical").isNotNull() | drawn)).alias("shared"))
+
+
+def _first_parts(blocks: DataFrame) -> DataFrame:
+    """Every set in its own block, the shared ones in all blocks of their class."""
+    numbers = F.when(F.col("shared"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("own"))
+    return blocks.select("root", "set_id", "n_shingles", F.explode(numbers).alias("block")).select(
+        "set_id", "n_shingles", F.xxhash64("root", "block").alias("part"), F.col("set_id").alias("label"), F.lit(True).alias("asks"))
+
+
+def _later_parts(blocks: DataFrame, linked: DataFrame, class_words: int) -> DataFrame:
+    """In classes of several blocks, the sets outside the largest component, with every block of their class.
+
+    ``linked`` has the components so far. A part is one group of such sets, which ask, and one block.
+    """
+    sets = blocks.filter("blocks > 1").join(linked.select(F.col("vertex").alias("set_id"), F.col("root").alias("label")), "set_id", "left")
+    sets = sets.withColumn("label", F.coalesce("label", "set_id"))
+    largest = sets.groupBy("root", "label").agg(F.sum("n_shingles").alias("size")).groupBy("root").agg(
+        F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("all"))
+    apart = largest.select("root", F.col("main.label").alias("main"), F.ceil((F.col("all") - F.col("main.size")) / class_words).alias("groups"))
+    sets = sets.join(apart.filter("groups > 0"), "root").withColumn("group", F.when(
+        F.col("label") != F.col("main"), F.pmod(F.xxhash64("set_id", F.lit(2)), "groups")))
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    met = F.transform(upto("groups"), lambda g: F.struct(g.alias("g"), F.col("own").alias("b")))
+    asked = F.transform(upto("blocks"), lambda b: F.struct(F.col("group").alias("g"), b.alias("b")))
+    return sets.select("*", F.explode(F.when(F.col("group").isNull(), met).otherwise(F.array_union(met, asked))).alias("at")).select(
+        "set_id", "n_shingles", F.xxhash64("root", "at.g", "at.b").alias("part"), "label", F.col("group").eqNullSafe(F.col("at.g")).alias("asks"))
+
+
+def _shingles_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles of the given sets, computed again from the texts.
+
+    A filter sent to all tasks leaves out most others. It has about 16 bits a set up to a fixed size; what it
+    lets through wrongly goes in the join that follows.
+    """
+    least, most = FILTER_LOG
+    bits = 1 << min(most, max(least, (16 * sets.count()).bit_length()))
+    slot = F.col("set_id").bitwiseAND(F.lit(bits - 1))
+    filled = sets.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.pmod("slot", F.lit(32768))).alias("bits"))
+    wanted = np.zeros(bits // 8, np.uint8)
+    for row in filled.collect():
+        wanted[row["bucket"] * 4096:(row["bucket"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return texts.mapInArrow(_needed_sets(wanted), "set_id long, shingles binary").groupBy("set_id").agg(
+        F.first("shingles").alias("shingles"))
+
+
+def _links(parts: DataFrame, texts: DataFrame, percent: int, class_words: int) -> DataFrame:
+    """Confirmed links within each part; as many bins of parts as their sets, copies included, need."""
+    parts = parts.checkpoint()
+    bins = 32 + (parts.agg(F.sum("n_shingles")).first()[0] or 0) // class_words
+    return parts.join(_shingles_of(texts, parts.select("set_id").distinct()), "set_id").groupBy(
+        F.pmod("part", F.lit(bins)).alias("bin")).applyInArrow(_confirm(percent), "a long, b long")
+
+
+def _confirmed(alike: DataFrame, signatures: DataFrame, texts: DataFrame, percent: int, class_words: int) -> DataFrame:
+    """Components (vertex, root) over all links between sets of the same class."""
+    blocks = _in_blocks(alike, signatures, class_words).checkpoint()
+    linked = components(_links(_first_parts(blocks), texts, percent, class_words))
+    later = _later_parts(blocks, linked, class_words).checkpoint()
+    if later.isEmpty():
+        return linked
+    return components(linked.select(F.col("vertex").alias("a"), F.col("root").alias("b")).union(_links(later, texts, percent, class_words)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -236,8 +313,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     has none, is linked with nothing and is kept. Equal texts always share a component, whatever
     their ids; rows without an id join components but name one only if no other row does.
 
-    A candidate class of more than ``class_words`` shingles is confirmed in pairs of blocks, so a
-    task's memory stays bounded and no pair of sets goes unseen.
+    A candidate class of more than ``class_words`` shingles is confirmed in blocks, so a task's memory stays
+    bounded. Work grows with the class, and with its square only as far as its sets stay apart; no link goes unseen.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -246,23 +323,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id")).checkpoint()
     alike = components(_candidates(classes, percent, trees, node_limit)).withColumnRenamed("vertex", "set_id")
     alike = alike.join(classes.select("set_id", "n_shingles"), "set_id").checkpoint()
-
-    # Shingles are computed again for the sets of candidate classes; a filter of fixed size, sent
-    # to all tasks, leaves out most others. What it lets through wrongly goes in the join below.
-    slot = F.pmod("set_id", F.lit(FILTER_BITS))
-    slot = F.when(F.col("set_id") < 0, F.pmod(slot + (1 << 64) % FILTER_BITS, F.lit(FILTER_BITS))).otherwise(slot)
-    filled = alike.select(slot.alias("slot")).groupBy((F.col("slot") / 32768).cast("int").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.pmod("slot", F.lit(32768))).alias("bits"))
-    wanted = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in filled.collect():
-        wanted[row["bucket"] * 4096:(row["bucket"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    shingles = texts.mapInArrow(_needed_sets(wanted), "set_id long, shingles binary")
-    shingles = shingles.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-
-    links = _placed(alike, class_words).join(shingles, "set_id").groupBy("bin").applyInArrow(
-        _confirm(percent), "a long, b long")
-
-    linked = components(links)
+    linked = _confirmed(alike, classes.select("set_id", "signature"), texts, percent, class_words)
     names = classes.join(linked, F.col("set_id") == F.col("vertex"), "left").select(
         "set_id", "id", F.coalesce("root", "set_id").alias("root"))
     roots = names.groupBy("root").agg(F.min("id").alias("component_id"))
