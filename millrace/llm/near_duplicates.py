@@ -267,9 +267,9 @@ def _later_parts(blocks: DataFrame, linked: DataFrame, class_words: int) -> Data
 
 
 def _shingles_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The shingles of the given sets, computed again from the texts.
+    """The shingles of the given sets (which may repeat), computed again from the texts.
 
-    A filter sent to all tasks leaves out most others. It has about 16 bits a set up to a fixed size; what it
+    A filter sent to all tasks leaves out most others. It has about 16 bits a row up to a fixed size; what it
     lets through wrongly goes in the join that follows.
     """
     least, most = FILTER_LOG
@@ -288,7 +288,7 @@ def _links(parts: DataFrame, texts: DataFrame, percent: int, class_words: int) -
     """Confirmed links within each part; as many bins of parts as their sets, copies included, need."""
     parts = parts.checkpoint()
     bins = 32 + (parts.agg(F.sum("n_shingles")).first()[0] or 0) // class_words
-    return parts.join(_shingles_of(texts, parts.select("set_id").distinct()), "set_id").groupBy(
+    return parts.join(_shingles_of(texts, parts.select("set_id")), "set_id").groupBy(
         F.pmod("part", F.lit(bins)).alias("bin")).applyInArrow(_confirm(percent), "a long, b long")
 
 
@@ -299,7 +299,8 @@ def _confirmed(alike: DataFrame, signatures: DataFrame, texts: DataFrame, percen
     later = _later_parts(blocks, linked, class_words).checkpoint()
     if later.isEmpty():
         return linked
-    return components(linked.select(F.col("vertex").alias("a"), F.col("root").alias("b")).union(_links(later, texts, percent, class_words)))
+    more = _links(later, texts, percent, class_words).checkpoint()
+    return linked if more.isEmpty() else components(linked.select(F.col("vertex").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
