@@ -23,6 +23,8 @@ from millrace.sources.landing import read_table
 
 LINE_COLUMNS = ["order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price"]
 
+LINES_PER_TASK = 500_000    # about; hashed in memory to find copies and to sum up orders
+
 MART_SCHEMA_COLUMNS = ["order_date_sk", "user_id", "product_id", "total_orders", "total_quantity",
                        "total_amount", "avg_order_amount", "load_date"]
 
@@ -38,13 +40,17 @@ def order_lines(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Distinct order lines inner-joined to their orders.
 
     Orders carry a unique ``order_id``, so de-duplicating the line columns after the
-    join equals de-duplicating before it.  Joined lines are hash-partitioned on
-    ``order_id``: after a broadcast join only the lines that are needed move, after a
-    sort-merge join they lie so already, and the distinct and any per-order aggregate
-    that follows need no further shuffle.
+    join equals de-duplicating before it.  Both sides are hash-partitioned on
+    ``order_id`` once; the join, the distinct and any per-order aggregate that follows
+    need no further shuffle.
+
+    More lines make more partitions, not larger ones: adaptive execution would merge them by
+    their compressed size, of which lines in memory take many times as much.
     """
-    joined = details.join(orders.select("order_id", "user_id", "order_date", "total_amount"), "order_id", "inner")
-    return joined.repartition("order_id").dropDuplicates(LINE_COLUMNS)
+    parts = max(details.sparkSession.sparkContext.defaultParallelism, -(-details.count() // LINES_PER_TASK))
+    orders = orders.select("order_id", "user_id", "order_date", "total_amount")
+    joined = details.repartition(parts, "order_id").join(orders.repartition(parts, "order_id"), "order_id")
+    return joined.dropDuplicates(LINE_COLUMNS)
 
 
 def day_key(order_date: Column, as_int: bool = False) -> Column:

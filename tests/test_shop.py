@@ -32,6 +32,14 @@ def test_mart_counts_lines_and_averages_order_total(spark):
     assert shop.sales_mart(orders, lines, int_key=True).first()["order_date_sk"] == 20240301
 
 
+def test_more_lines_make_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(shop, "LINES_PER_TASK", 10)
+    orders = _orders(spark, [(i, 7, TS(2024, 3, 1), Decimal("1.00"), None, None) for i in range(200)])
+    lines = _lines(spark, [(i, i, 5, 1, Decimal("1"), Decimal("1")) for i in range(200)] * 2)
+    joined = shop.order_lines(orders, lines)
+    assert joined.rdd.getNumPartitions() == 40 and joined.count() == 200
+
+
 def test_mart_average_rounds_half_away_from_zero(spark):
     orders = _orders(spark, [(1, 7, TS(2024, 3, 1), Decimal("0.01"), None, None),
                              (2, 7, TS(2024, 3, 1), Decimal("0.02"), None, None),
