@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.baskets import frequent_sets
+from millrace.operators import discover
 from millrace.operators.discover import discover_constraints
 
 
@@ -40,6 +41,20 @@ def plain_constraints(name, columns, rows):
     return {(name, "key", text(k), "", 0) for k in keys} | {(name, "dependency", text(s), a, 0) for s, a in found}
 
 
+def test_sets_with_a_common_column_share_one_shuffle_of_the_rows(spark):
+    rows = spark.range(40).selectExpr("id % 20 AS a", "id % 3 AS b", "id % 7 AS c").repartition(4, "a")
+    digests = discover._digests(rows, [frozenset("ab"), frozenset("ac"), frozenset("abc")], ["a"])
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert digests.filter("_set = 0").count() == len({(i % 20, i % 3) for i in range(40)})
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_large_tables_give_the_same_constraints(spark, seed, monkeypatch):
+    monkeypatch.setattr(discover, "FEW_ROWS", 0)
+    monkeypatch.setattr(discover, "OFTEN", 10)
+    test_keys_and_dependencies_equal_a_full_search(spark, seed)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_keys_and_dependencies_equal_a_full_search(spark, seed):
     draw = random.Random(seed)
