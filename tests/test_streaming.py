@@ -4,6 +4,7 @@ and a restart from the checkpoint neither loses nor repeats input."""
 import datetime as dt
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from millrace.plans import messages
@@ -148,3 +149,17 @@ def test_a_late_message_joins_two_sessions(spark, scratch):
     assert run() == [(0, 0, 1), (10, 10, 1), (16, 16, 1)]   # six hours apart are two sessions
     _land(spark, f"{scratch}/in", "user_activity", [(4, message(5))])
     assert run() == [(0, 10, 3), (16, 16, 1)]
+
+
+def test_users_of_a_group_keep_their_own_sessions():
+    class State:    # as Spark hands it over, for one group of users
+        exists, get = True, (["u", "u", "u", "v"], [0, 0, 1, 10, 12, 3, 30, 30, 1, 2, 2, 1])
+
+        def update(self, value):
+            self.get = value
+
+    state = State()
+    batches = [pd.DataFrame({"user_id": ["u", "w"], "start_us": [5, 5]}), pd.DataFrame({"user_id": ["u", "u"], "start_us": [50, 31]})]
+    changes = pd.concat(sessions._add_messages(6, (7,), iter(batches), state))
+    assert state.get == (["u", "u", "u", "v", "w"], [0, 12, 5, 30, 31, 2, 50, 50, 1, 2, 2, 1, 5, 5, 1])
+    assert sorted(changes.values.tolist()) == [["u", 0, 12, 5], ["u", 10, 12, 0], ["u", 30, 31, 2], ["u", 50, 50, 1], ["w", 5, 5, 1]]
