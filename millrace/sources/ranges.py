@@ -1,8 +1,8 @@
 """Tables kept in key ranges, and brought up to date by rewriting only the ranges that changed.
 
 Beside the data lies a tree of checksums: one for each range, summed up into one for the table. A comparison
-begins at the top and goes down only where sums differ: from the table to its ranges, and from a range to its
-rows. Sums of row hashes do not depend on the order of rows and count repeated ones.
+begins at the top and goes down only where sums differ: from the table to its ranges, from a range to blocks of
+it, which are summed up when needed, and from a block to its rows. Sums of row hashes do not depend on the order of rows and count repeated ones.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from millrace.session import ensure_checkpoint_dir
 
 RANGES = 256     # of a newly stored table, at most about
 WIDTH = 4096     # keys in a range, at least
+BLOCKS = 64      # of a range, about
 CHANGES_SCHEMA = "row_id bigint, change string"
 
 
@@ -42,8 +43,8 @@ class RangeStore:
         """Store ``df`` anew, in ranges of equal width."""
         low, high = df.agg(F.min(key), F.max(key)).first()
         width = max(self.width, -(-((high or 0) - (low or 0) + 1) // self.ranges))
-        placed = _placed(df, key, width).repartitionByRange(key)
-        placed.write.mode("overwrite").partitionBy("key_range").parquet(self._data(name))
+        placed = _placed(df, key, width)
+        placed.repartitionByRange(key).write.mode("overwrite").partitionBy("key_range").parquet(self._data(name))
         _sums(placed, width).write.mode("overwrite").parquet(self._sums(name))
 
     def update(self, source: DataFrame, name: str, key: str) -> DataFrame:
@@ -61,15 +62,13 @@ class RangeStore:
         top = [t.agg(F.sum("n"), F.sum("hash")).first() for t in (old, new)]
         if top[0] == top[1]:
             return self.spark.createDataFrame([], CHANGES_SCHEMA)
-        both = old.select("key_range", F.struct("n", "hash").alias("old")).join(
-            new.select("key_range", F.struct("n", "hash").alias("new")), "key_range", "full").filter("NOT old <=> new")
         # There are about ``ranges`` of them at most, unless keys have moved far away since the table was stored.
-        differ = both.select("key_range", F.isnull("new").alias("gone")).checkpoint()
+        differ = _differing(old, new).checkpoint()
         fresh = placed.join(F.broadcast(differ.select("key_range")), "key_range").select(*source.columns, "key_range")
         names = [r["key_range"] for r in differ.collect()]
         stored = self.spark.read.schema(StructType([*source.schema, StructField("key_range", LongType())])).parquet(self._data(name)).filter(
             F.col("key_range").isin(names))
-        changes = _row_changes(fresh.drop("key_range"), stored.drop("key_range"), key).checkpoint()
+        changes = _row_changes(*_differing_blocks(fresh.drop("key_range"), stored.drop("key_range"), key, width), key).checkpoint()
         fresh.repartitionByRange(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "key_range").parquet(self._data(name))
         for r in differ.filter("gone").collect():
@@ -93,6 +92,22 @@ def _sums(placed: DataFrame, width: int) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(_row_hash(columns).cast("decimal(38,0)")).alias("hash"), F.lit(width).alias("width"))
 
 
+def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ranges whose sums differ; ``gone`` are those that only the old table has."""
+    both = old.select("key_range", F.struct("n", "hash").alias("old")).join(
+        new.select("key_range", F.struct("n", "hash").alias("new")), "key_range", "full").filter("NOT old <=> new")
+    return both.select("key_range", F.isnull("new").alias("gone"))
+
+
+def _differing_blocks(source: DataFrame, stored: DataFrame, key: str, width: int) -> list[DataFrame]:
+    """The rows of both tables in blocks whose sums differ, so that only these are shuffled to be compared."""
+    size = max(1, width // BLOCKS)
+    placed = [_placed(df, key, size) for df in (source, stored)]
+    new, old = (_sums(df, size) for df in placed)
+    differ = F.broadcast(_differing(old, new).select("key_range").checkpoint())
+    return [df.join(differ, "key_range", "left_semi").drop("key_range") for df in placed]
+
+
 def _row_changes(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Keys whose rows differ between two tables, compared in full and as multisets."""
     tagged = source.withColumns({"_new": F.lit(1), "_old": F.lit(0)}).union(stored.withColumns({"_new": F.lit(0), "_old": F.lit(1)}))

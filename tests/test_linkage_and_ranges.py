@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from millrace.operators import linkage
+from millrace.sources import ranges
 from millrace.sources.ranges import RangeStore, replicate_changes
 
 
@@ -35,6 +36,17 @@ def test_only_ranges_that_differ_are_rewritten(spark, tmp_path):
     assert _stored(tmp_path) == after
 
 
+def test_only_blocks_that_differ_are_compared_by_row(spark, tmp_path, monkeypatch):
+    compared, by_row = [], ranges._row_changes
+    monkeypatch.setattr(ranges, "_row_changes", lambda a, b, key: compared.extend([a.count(), b.count()]) or by_row(a, b, key))
+    store = RangeStore(spark, str(tmp_path), width=6400)
+    source = spark.range(6400).withColumn("x", F.col("id") % 7)
+    store.write(source.filter("id != 250").withColumn("x", F.when(F.col("id") != 6399, F.col("x"))), "t", "id")
+    assert sorted(map(tuple, store.update(source, "t", "id").collect())) == [(250, "added"), (6399, "changed")]
+    assert compared == [200, 199]
+    assert Counter(store.read("t").collect()) == Counter(source.collect())
+
+
 def test_swapped_values_and_nulls_are_differences(spark, tmp_path):
     store = RangeStore(spark, str(tmp_path))
     store.write(spark.createDataFrame([(1, "a", None), (2, None, None)], "id long, x string, y string"), "t", "id")
