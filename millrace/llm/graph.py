@@ -10,6 +10,17 @@ from millrace.session import ensure_checkpoint_dir
 
 #: A vertex with more than one in so many of all edges is a hub.
 HUB_SHARE = 1_000
+#: A task takes about so many small rows, such as edges; fewer rows are still spread over some tasks.
+TASK_ROWS = 100_000
+LEAST_TASKS = 12
+
+
+def packed(rows: DataFrame, n: int) -> DataFrame:
+    """``rows``, about ``n`` small ones, in no more partitions than they need.
+
+    Each task leaves files and log entries of several kilobytes, far more than its share of a short list.
+    """
+    return rows.coalesce(max(LEAST_TASKS, n // TASK_ROWS))
 
 
 def _stars(edges: DataFrame, larger: bool, n: int) -> DataFrame:
@@ -22,7 +33,7 @@ def _stars(edges: DataFrame, larger: bool, n: int) -> DataFrame:
     if larger:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("degree"))
-    hubs = F.broadcast(least.filter(F.col("degree") > n / HUB_SHARE).drop("degree"))
+    hubs = F.broadcast(packed(least.filter(F.col("degree") > n / HUB_SHARE).drop("degree"), n))
     others = least.filter(F.col("degree") <= n / HUB_SHARE).drop("degree")
     joined = edges.join(hubs, "a").union(edges.join(hubs, "a", "left_anti").join(others, "a"))
     if larger:
@@ -30,7 +41,7 @@ def _stars(edges: DataFrame, larger: bool, n: int) -> DataFrame:
     else:
         out = joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.select("a", F.col("least").alias("b")))
-    return out.filter("a <> b").distinct()
+    return packed(packed(out.filter("a <> b"), n).distinct(), n)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -44,6 +55,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.distinct().checkpoint()
     state = F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")
     before = edges.agg(*state).first()
+    edges = packed(edges, before["n"])
     while before["n"]:
         edges = _stars(_stars(edges, True, before["n"]).checkpoint(), False, before["n"]).checkpoint()
         now = edges.agg(*state).first()
@@ -51,4 +63,4 @@ def components(edges: DataFrame) -> DataFrame:
             break
         before = now
     return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).union(
-        edges.select("b", "b").distinct())
+        packed(edges.select("b", "b").distinct(), before["n"]))

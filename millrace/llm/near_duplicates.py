@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millrace.llm.graph import components
+from millrace.llm.graph import components, packed
 from millrace.llm.words import BASE, mix, pieces, runs, words_of
 from millrace.session import ensure_checkpoint_dir
 
@@ -183,8 +183,8 @@ def _child(node: Column, position: Column) -> Column:
     return F.xxhash64(node, position, F.get("signature", position))
 
 
-def _candidates(classes: DataFrame, percent: int, trees: int, node_limit: int) -> DataFrame:
-    """Edges between sets that look alike in some node of some tree."""
+def _candidates(classes: DataFrame, n: int, percent: int, trees: int, node_limit: int) -> DataFrame:
+    """Edges between sets that look alike in some node of some tree. There are ``n`` sets."""
     share = percent / 100
     least = math.ceil(SIGNATURE * share - SLACK * math.sqrt(SIGNATURE * share * (1 - share)))
     nodes = classes.select("set_id", F.explode(F.transform(
@@ -194,7 +194,7 @@ def _candidates(classes: DataFrame, percent: int, trees: int, node_limit: int) -
         "signature", lambda m: F.lpad(F.hex(F.pmod(m, F.lit(256))), 2, "0")), "")).alias("sketch"))
     edges = []
     for level in range(1, LEVELS + 1):
-        sizes = nodes.groupBy("node").count().filter("count > 1").checkpoint()
+        sizes = packed(nodes.groupBy("node").count().filter("count > 1"), n * trees).checkpoint()
         small = nodes.join(sizes.filter(F.col("count") <= node_limit).select("node"), "node")
         members = small.join(sketched, "set_id").groupBy("node").agg(
             F.collect_list(F.struct("set_id", "sketch")).alias("members")).select("members")
@@ -211,9 +211,9 @@ def _candidates(classes: DataFrame, percent: int, trees: int, node_limit: int) -
         # path on average.
         again = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20)) < int((1 / share - 1) * (1 << 20))
         first, second = (_child(F.col("node"), F.xxhash64("node", F.lit(k))) for k in (2, 3))
-        nodes = nodes.join(classes.select("set_id", "signature"), "set_id").select(
+        nodes = packed(nodes.join(classes.select("set_id", "signature"), "set_id").select(
             "set_id", F.explode(F.when(again, F.array(first, second)).otherwise(F.array(first))).alias("node")
-        ).distinct().checkpoint()
+        ).distinct(), n * trees).checkpoint()
     out = edges[0]
     for more in edges[1:]:
         out = out.union(more)
@@ -225,9 +225,10 @@ def _in_blocks(alike: DataFrame, signatures: DataFrame, class_words: int) -> Dat
 
     Those are the sets whose signature agrees most with the commonest tokens of the class, and some random ones.
     """
+    n = alike.count()
     sizes = alike.groupBy("root").agg(F.ceil(F.sum("n_shingles") / class_words).alias("blocks"), F.count("*").alias("sets"))
-    sized = alike.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
-    large = sized.filter("blocks > 1").select("root", "set_id").join(signatures, "set_id")
+    sized = packed(alike.join(sizes, "root"), n).withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    large = packed(sized.filter("blocks > 1").select("root", "set_id").join(signatures, "set_id"), n)
     tokens = large.select("root", F.posexplode("signature").alias("at", "token")).groupBy("root", "at", "token").count()
     usual = tokens.groupBy("root", "at").agg(F.max(F.struct("count", "token")).alias("top")).groupBy("root").agg(
         F.sort_array(F.collect_list(F.struct("at", "top.token"))).alias("usual"))
@@ -236,7 +237,7 @@ def _in_blocks(alike: DataFrame, signatures: DataFrame, class_words: int) -> Dat
     typical = large.join(usual, "root").select("root", "set_id", agree.alias("agree")).withColumn("place", place).filter(
         F.col("place") <= TYPICAL).select("set_id", F.lit(True).alias("typical"))
     drawn = F.pmod(F.xxhash64("set_id", F.lit(1)), "sets") < RANDOM
-    return sized.join(typical, "set_id", "left").select(
+    return packed(sized.join(typical, "set_id", "left"), n).select(
         "root", "set_id", "n_shingles", "own", "blocks", ((F.col("blocks") > 1) & (F.col("typical").isNotNull() | drawn)).alias("shared"))
 
 
@@ -252,12 +253,13 @@ def _later_parts(blocks: DataFrame, linked: DataFrame, class_words: int) -> Data
 
     ``linked`` has the components so far. A part is one group of such sets, which ask, and one block.
     """
+    n = blocks.count()
     sets = blocks.filter("blocks > 1").join(linked.select(F.col("vertex").alias("set_id"), F.col("root").alias("label")), "set_id", "left")
-    sets = sets.withColumn("label", F.coalesce("label", "set_id"))
+    sets = packed(sets, n).withColumn("label", F.coalesce("label", "set_id"))
     largest = sets.groupBy("root", "label").agg(F.sum("n_shingles").alias("size")).groupBy("root").agg(
         F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("all"))
     apart = largest.select("root", F.col("main.label").alias("main"), F.ceil((F.col("all") - F.col("main.size")) / class_words).alias("groups"))
-    sets = sets.join(apart.filter("groups > 0"), "root").withColumn("group", F.when(
+    sets = packed(sets.join(apart.filter("groups > 0"), "root"), n).withColumn("group", F.when(
         F.col("label") != F.col("main"), F.pmod(F.xxhash64("set_id", F.lit(2)), "groups")))
     upto = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     met = F.transform(upto("groups"), lambda g: F.struct(g.alias("g"), F.col("own").alias("b")))
@@ -322,10 +324,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = texts.mapInArrow(_describe, "id long, n_shingles long, set_id long, signature array<int>").checkpoint()
     classes = described.filter("n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(
         F.min("id").alias("id")).checkpoint()
-    alike = components(_candidates(classes, percent, trees, node_limit)).withColumnRenamed("vertex", "set_id")
-    alike = alike.join(classes.select("set_id", "n_shingles"), "set_id").checkpoint()
+    n = classes.count()
+    classes = packed(classes, n)
+    alike = components(_candidates(classes, n, percent, trees, node_limit)).withColumnRenamed("vertex", "set_id")
+    alike = packed(alike.join(classes.select("set_id", "n_shingles"), "set_id"), n).checkpoint()
     linked = _confirmed(alike, classes.select("set_id", "signature"), texts, percent, class_words)
-    names = classes.join(linked, F.col("set_id") == F.col("vertex"), "left").select(
+    names = packed(classes.join(linked, F.col("set_id") == F.col("vertex"), "left"), n).select(
         "set_id", "id", F.coalesce("root", "set_id").alias("root"))
     roots = names.groupBy("root").agg(F.min("id").alias("component_id"))
     names = names.join(roots, "root").select("set_id", "component_id")
